@@ -13,6 +13,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Text formats keep full microsecond precision so a stored table reads back unchanged.
+_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_TS_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_TEXT_OPTIONS = {"timestampFormat": _TS_FORMAT, "timestampNTZFormat": _TS_NTZ_FORMAT}
+
 
 def write_parquet(
     df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"
@@ -28,19 +33,19 @@ def write_parquet(
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a headed CSV folder and return the table read back with its schema."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("header", True).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**_TEXT_OPTIONS).option("header", True).csv(path)
 
 
 def write_jsonl(df: DataFrame, path: str) -> DataFrame:
     """Write one UTF-8 JSON object per row, nulls included, and read it back."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-    return df.sparkSession.read.schema(df.schema).json(path).select(*df.columns)
+    df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("ignoreNullFields", False).json(path)
+    return df.sparkSession.read.schema(df.schema).options(**_TEXT_OPTIONS).json(path).select(*df.columns)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON Lines with a fixed schema; blank lines are skipped, bad lines fail."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(schema).options(**_TEXT_OPTIONS).option("mode", "FAILFAST").json(path)
 
 
 def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
