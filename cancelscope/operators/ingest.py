@@ -49,7 +49,7 @@ def split_bookings(raw: DataFrame, split: str) -> DataFrame:
     return ingest_bookings(raw.filter(year_prefilter(split))).filter(cond)
 
 
-def _month_case(col: str) -> str:
+def month_case_sql(col: str) -> str:
     whens = " ".join(f"WHEN '{name}' THEN {i + 1}" for i, name in enumerate(MONTH_NAMES))
     return f"CASE {col} {whens} END"
 
@@ -59,7 +59,7 @@ INGESTED_BOOKINGS_CTE = f"""
 bookings_dated AS (
   SELECT * REPLACE (CASE WHEN isnan(adr) THEN NULL ELSE adr END AS adr),
          CAST(try_strptime(printf('%04d-%02d-%02d', arrival_date_year,
-              {_month_case('arrival_date_month')}, arrival_date_day_of_month), '%Y-%m-%d') AS DATE)
+              {month_case_sql('arrival_date_month')}, arrival_date_day_of_month), '%Y-%m-%d') AS DATE)
            AS arrival_date
   FROM hotel_bookings
 ),
