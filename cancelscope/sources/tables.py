@@ -32,3 +32,29 @@ def nan_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns(
         {c: F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c)) for c in columns}
     )
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the path's own Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of one Parquet table with a fixed schema.
+
+    A table stored as a folder is watched as it is: every new part file is
+    a new input.  A table stored as one file is watched through its parent
+    folder, limited to that file name, since the streaming file source only
+    lists folders.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = path.rstrip("/")
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    parent, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(parent or ".")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cancelscope.operators.common import broadcast_if_small
 from cancelscope.operators.weather import SEASONAL_COLUMNS
 from cancelscope.schemas import BOOKING_REQUESTS, KEPT_WEATHER
+from cancelscope.sources.tables import read_stream
 
 TEXT_FIELDS = ["hotel", "meal", "market_segment", "country", "reserved_room_type", "customer_type"]
 COUNT_FIELDS = [
@@ -128,10 +129,7 @@ def run_request_stream(
     files_per_batch: int | None = None,
 ) -> None:
     """Process every available request file once, then stop (``availableNow``)."""
-    reader = spark.readStream.schema(BOOKING_REQUESTS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    stream = read_stream(spark, source, BOOKING_REQUESTS, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: _write_batch(df, bid, target, transform))
         .option("checkpointLocation", checkpoint)

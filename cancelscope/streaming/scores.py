@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cancelscope.operators.scores import current_scores
 from cancelscope.schemas import RISK_SCORES
+from cancelscope.sources.tables import read_stream
 
 
 def _write_batch(batch: DataFrame, batch_id: int, target: str) -> None:
@@ -23,7 +24,7 @@ def _write_batch(batch: DataFrame, batch_id: int, target: str) -> None:
 
 def upsert_scores(spark: SparkSession, source: str, target: str, checkpoint: str) -> None:
     """Fold every available scoring run in ``source`` into ``target``, then stop."""
-    stream = spark.readStream.schema(RISK_SCORES).parquet(source)
+    stream = read_stream(spark, source, RISK_SCORES)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: _write_batch(df, bid, target))
         .option("checkpointLocation", checkpoint)
