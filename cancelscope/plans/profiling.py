@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cancelscope.operators import ingest, profile
+from cancelscope.operators import browse, ingest, profile
 from cancelscope.sources.tables import read_table
 
 
@@ -46,3 +46,27 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_history_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.repeat_history_crosstab(ingest.split_bookings(_bookings(spark, data_dir), "train"))
+
+
+def filter_bookings(
+    spark: SparkSession,
+    data_dir: str,
+    hotel: str = "City Hotel",
+    arrival_date_year: int = 2016,
+    is_canceled: int = 1,
+    n: int = 20,
+) -> DataFrame:
+    """Preview the first ``n`` bookings by key that match hotel, arrival year and outcome."""
+    equals = {"hotel": hotel, "arrival_date_year": arrival_date_year, "is_canceled": is_canceled}
+    return browse.filter_bookings(_bookings(spark, data_dir), equals, n=n)
+
+
+def decode_display_labels(
+    spark: SparkSession,
+    data_dir: str,
+    meal_labels: dict[str, str] | None = None,
+    segment_labels: dict[str, str] | None = None,
+    country_labels: dict[str, str] | None = None,
+) -> DataFrame:
+    """Meal, segment and country display labels per booking; unknown codes pass through."""
+    return browse.decode_display_labels(_bookings(spark, data_dir), meal_labels, segment_labels, country_labels)
