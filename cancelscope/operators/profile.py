@@ -101,17 +101,27 @@ def column_profile(bookings: DataFrame, top_n: int = 3) -> DataFrame:
     )
 
 
-def approx_distinct_profile(bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per column with exact null counts, in one aggregate.
-
-    Each estimate needs a fixed few kilobytes of state per column whatever
-    the table size, which is why this replaces the exact profile on very
-    large tables.
+def _sketch_input(bookings: DataFrame, column: str) -> Column:
+    """The column in a type the HLL sketch accepts: integers and text as they are, others as text."""
+    kind = bookings.schema[column].dataType
+    if isinstance(kind, (T.IntegerType, T.LongType, T.StringType)):
+        return F.col(column)
+    return F.col(column).cast("string")
+
+
+def approx_distinct_profile(bookings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct counts per column with exact null counts, in one aggregate.
+
+    Each column is summarised by an HLL sketch of ``2 ** lg_config_k``
+    buckets (about 0.8% relative error at the default 14).  The sketch is a
+    single binary value per column, so partial aggregates stay small and
+    merge cheaply whatever the table size; that is why this replaces the
+    exact profile on very large tables.
     """
     columns = bookings.columns
     aggs = []
     for i, c in enumerate(columns):
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(bookings, c), lg_config_k)).alias(f"d{i}"))
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
     wide = bookings.agg(*aggs)
     rows = F.array(

@@ -234,8 +234,9 @@ def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_dependence(spark: SparkSession, data_dir: str, feature: str = "precipitation_sum", by: str = "lead_time") -> DataFrame:
-    attr, names = attribution_table(spark, data_dir)
-    return explain.attribution_dependence(attr, names, feature, by)
+    encoded, _, _ = _attribution_input(spark, data_dir)
+    attr, names = attribution_table(spark, data_dir, encoded)
+    return explain.attribution_dependence(attr, names, feature, by, encoded=encoded)
 
 
 def explanation_lookup(spark: SparkSession, data_dir: str, explain_top: int = 5000, list_size: int = 500) -> DataFrame:
