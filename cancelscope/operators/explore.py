@@ -171,31 +171,45 @@ CORRELATION_COLUMNS = [
 def correlation_matrix(table: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair over the rows complete for that pair.
 
-    One aggregate computes the co-moments of all unordered pairs in a single
-    scan; ``r`` is null when fewer than two rows are complete or a side is
+    Each row is expanded into one (pair, x, y) entry per unordered pair that
+    it completes, and the co-moments are aggregated per pair.  The expansion
+    is pipelined into the partial aggregate, whose hash table holds one
+    entry per pair, so only ``pairs`` small rows per task are shuffled.
+    ``r`` is null when fewer than two rows are complete or a side is
     constant there.
     """
     cols = columns or CORRELATION_COLUMNS
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.regr_count(y, x).alias(f"n{i}"),
-            F.regr_sxy(y, x).alias(f"sxy{i}"),
-            F.regr_sxx(y, x).alias(f"sxx{i}"),
-            F.regr_syy(y, x).alias(f"syy{i}"),
+    entries = F.array(
+        *[
+            F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for i, (a, b) in enumerate(pairs)
         ]
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        r = F.try_divide(F.col(f"sxy{i}"), F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}")))
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        n = F.col(f"n{i}").cast("long")
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), n.alias("n"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), n.alias("n"), r.alias("r")))
-    return table.agg(*aggs).select(F.inline(F.array(*structs)))
+    )
+    complete = F.filter(entries, lambda e: e["x"].isNotNull() & e["y"].isNotNull())
+    moments = (
+        table.select(F.inline(complete))
+        .groupBy("pair")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.regr_sxy("y", "x").alias("sxy"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"),
+        )
+    )
+    names = F.broadcast(
+        table.sparkSession.createDataFrame(
+            [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
+        )
+    )
+    every = names.join(moments, "pair", "left")
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    r = F.when(F.col("col_a") == F.col("col_b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    forward = F.struct(F.col("col_a"), F.col("col_b"), n.alias("n"), r.alias("r"))
+    backward = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), n.alias("n"), r.alias("r"))
+    both = F.when(F.col("col_a") == F.col("col_b"), F.array(forward)).otherwise(F.array(forward, backward))
+    return every.select(F.inline(both))
 
 
 def top_label_correlations(matrix: DataFrame, label: str = "is_canceled", k: int = 5) -> DataFrame:
