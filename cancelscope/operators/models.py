@@ -56,6 +56,16 @@ def _estimator(kind: str, n_train: int) -> Pipeline:
     return Pipeline(stages=stages)
 
 
+def describe(kind: str) -> str:
+    """The estimator settings of one model kind, as stable text."""
+    stages = _estimator(kind, 1).getStages()
+    parts = []
+    for stage in stages:
+        params = sorted((p.name, repr(v)) for p, v in stage.extractParamMap().items() if p.name not in ("regParam",))
+        parts.append(f"{type(stage).__name__}{params}")
+    return f"{kind}:" + ";".join(parts)
+
+
 def model_input(encoded: DataFrame) -> DataFrame:
     """Vector features and a double label, as MLlib expects."""
     return encoded.select(

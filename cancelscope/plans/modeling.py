@@ -60,8 +60,12 @@ def encode_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def model_path(spark: SparkSession, data_dir: str, kind: str = CHOSEN_KIND) -> str:
-    """Where the model trained on ``data_dir`` is stored."""
-    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{kind}".encode()).hexdigest()[:16]
+    """Where the model trained on ``data_dir`` is stored.
+
+    The folder name depends on the data folder and on the estimator's
+    settings, so a change of settings never loads a model fitted with others.
+    """
+    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{models.describe(kind)}".encode()).hexdigest()[:16]
     return store_dir(spark, f"models/{kind}-{key}")
 
 

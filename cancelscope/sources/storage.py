@@ -15,11 +15,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder configured for this session."""
+    """The shared folder configured for this session.
+
+    ``spark.checkpoint.dir`` names it; the SparkContext adds a fresh
+    subfolder per application for its own checkpoints, so the configured
+    value is read first to keep stored state (models) across applications.
+    """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir()
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured and sc.master.startswith("local"):
         # A single-machine session has no cluster folder; use a private scratch folder.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cancelscope-"))
