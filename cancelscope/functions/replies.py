@@ -14,7 +14,7 @@ A reply is decoded in three steps:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The three stored decisions.
@@ -28,45 +28,51 @@ _SPAN = r"\{[^{}]+\}"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
-def _json_text(variant: Column, path: str) -> Column:
-    """A JSON field rendered as text: strings as-is, null as 'None', others as JSON."""
-    as_string = F.try_variant_get(variant, path, "string")
-    type_name = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+def _json_text(variant: Column) -> Column:
+    """A JSON value rendered as text: strings as-is, null as 'None', others as JSON."""
+    as_string = F.try_variant_get(variant, "$", "string")
+    type_name = F.schema_of_variant(variant)
     return (
         F.when(type_name == F.lit("STRING"), as_string)
         .when(type_name == F.lit("VOID"), F.lit("None"))
         .when(type_name == F.lit("BOOLEAN"), F.when(as_string == F.lit("true"), F.lit("True")).otherwise(F.lit("False")))
-        .otherwise(F.to_json(F.try_variant_get(variant, path, "variant")))
+        .otherwise(F.to_json(variant))
     )
 
 
-def _has_key(variant: Column, key: str) -> Column:
-    keys = F.map_keys(F.try_variant_get(variant, "$", "map<string,variant>"))
-    return F.coalesce(F.array_contains(keys, F.lit(key)), F.lit(False))
+def with_decoded_reply(df: DataFrame, text: str, decision: str = "decision", reason: str = "reason") -> DataFrame:
+    """``df`` with the reply in column ``text`` decoded into ``decision`` and ``reason``.
 
-
-def parse_reply(text: Column | str) -> Column:
-    """A struct(decision, reason) decoded from the reply text."""
-    raw = F.col(text) if isinstance(text, str) else text
-    t = F.coalesce(raw, F.lit(""))
-    span = F.regexp_extract(t, _SPAN, 0)
-    parsed = F.when(span != F.lit(""), F.try_parse_json(span))
-    is_json = parsed.isNotNull()
-
-    has_decision = _has_key(parsed, "decision")
-    decision_text = F.upper(F.coalesce(_json_text(parsed, "$.decision"), F.lit("")))
-    decision_clean = F.regexp_replace(decision_text, _EDGE_SPACE, "")
+    The steps are separate projections, so the brace span is found once,
+    parsed once and its keys listed once per row; a single nested
+    expression would re-run them inside every conditional branch.
+    """
+    t = F.coalesce(F.col(text), F.lit(""))
+    helpers = ["_span", "_upper", "_parsed", "_keys", "_decision_v", "_reasoning_v", "_reason_v"]
+    spans = df.withColumns({"_span": F.regexp_extract(t, _SPAN, 0), "_upper": F.upper(t)})
+    parsed = spans.withColumn("_parsed", F.when(F.col("_span") != F.lit(""), F.try_parse_json(F.col("_span"))))
+    v = F.col("_parsed")
+    fields = parsed.withColumns(
+        {
+            "_keys": F.coalesce(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")), F.array().cast("array<string>")),
+            "_decision_v": F.try_variant_get(v, "$.decision", "variant"),
+            "_reasoning_v": F.try_variant_get(v, "$.reasoning", "variant"),
+            "_reason_v": F.try_variant_get(v, "$.reason", "variant"),
+        }
+    )
+    is_json = F.col("_parsed").isNotNull()
+    keys = F.col("_keys")
+    decision_clean = F.regexp_replace(F.upper(F.coalesce(_json_text(F.col("_decision_v")), F.lit(""))), _EDGE_SPACE, "")
     json_decision = F.when(
-        has_decision & decision_clean.isin(*DECISIONS), decision_clean
+        F.array_contains(keys, F.lit("decision")) & decision_clean.isin(*DECISIONS), decision_clean
     ).otherwise(F.lit(DECLINE))
     reason_raw = (
-        F.when(_has_key(parsed, "reasoning"), _json_text(parsed, "$.reasoning"))
-        .when(_has_key(parsed, "reason"), _json_text(parsed, "$.reason"))
+        F.when(F.array_contains(keys, F.lit("reasoning")), _json_text(F.col("_reasoning_v")))
+        .when(F.array_contains(keys, F.lit("reason")), _json_text(F.col("_reason_v")))
         .otherwise(F.lit(""))
     )
     json_reason = F.substring(reason_raw, 1, REASON_MAX_CHARS)
-
-    upper = F.upper(t)
+    upper = F.col("_upper")
     keyword_decision = (
         F.when(upper.contains(ACCEPT), F.lit(ACCEPT))
         .when(upper.contains("CANCEL") & ~upper.contains("DECLINE"), F.lit(CANCEL))
@@ -75,7 +81,10 @@ def parse_reply(text: Column | str) -> Column:
     keyword_reason = F.when(keyword_decision == F.lit(DECLINE), F.lit("fallback")).otherwise(
         F.lit("keyword-parsed")
     )
-    return F.struct(
-        F.when(is_json, json_decision).otherwise(keyword_decision).alias("decision"),
-        F.when(is_json, json_reason).otherwise(keyword_reason).alias("reason"),
+    decoded = fields.withColumns(
+        {
+            decision: F.when(is_json, json_decision).otherwise(keyword_decision),
+            reason: F.when(is_json, json_reason).otherwise(keyword_reason),
+        }
     )
+    return decoded.drop(*helpers)

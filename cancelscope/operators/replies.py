@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cancelscope.functions.pricing import total_nights
-from cancelscope.functions.replies import parse_reply
+from cancelscope.functions.replies import with_decoded_reply
 from cancelscope.operators.ingest import INGESTED_BOOKINGS_CTE
 
 NUMERIC_FIELDS = ["cancel_prob", "adr", "discount"]
@@ -37,13 +37,18 @@ RESPONSE_COLUMNS = [
 
 
 def unique_replies(replies: DataFrame) -> DataFrame:
-    """One row per reply; lines with the same id are identical copies."""
-    return replies.dropDuplicates(["reply_id"])
+    """One row per reply.
+
+    Lines with the same id are identical copies, so removing repeated rows
+    is the same as keeping one line per id; grouping on whole rows keeps the
+    aggregate hash-based (no per-column ``first`` buffers).
+    """
+    return replies.distinct()
 
 
 def parse_reply_text(replies: DataFrame) -> DataFrame:
-    return unique_replies(replies).select("reply_id", parse_reply("raw_text").alias("r")).select(
-        "reply_id", "r.decision", "r.reason"
+    return with_decoded_reply(unique_replies(replies).select("reply_id", "raw_text"), "raw_text").select(
+        "reply_id", "decision", "reason"
     )
 
 
@@ -74,9 +79,9 @@ def coerce_numbers(replies: DataFrame) -> DataFrame:
 def responses(replies: DataFrame, ingested: DataFrame) -> DataFrame:
     """Decoded replies with usable numbers, joined to their bookings."""
     clean = coerce_numbers(unique_replies(replies)).filter(F.col("_drop").isNull())
-    decoded = clean.select(
-        "reply_id", "booking_id", "logged_at", *NUMERIC_FIELDS, parse_reply("raw_text").alias("r")
-    ).select("*", "r.decision", "r.reason").drop("r")
+    decoded = with_decoded_reply(
+        clean.select("reply_id", "booking_id", "logged_at", *NUMERIC_FIELDS, "raw_text"), "raw_text"
+    ).drop("raw_text")
     booking = ingested.select(
         "booking_id",
         "hotel",
