@@ -33,6 +33,22 @@ def round_half_even_scaled(c: Column | str, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
+def exact_mean(c: Column | str) -> Column:
+    """Mean of the non-null values, independent of the order rows are added in.
+
+    The values are summed exactly as decimals (10 decimal places, which holds
+    every measured value as stored), then divided once in double precision.
+    A plain double ``avg`` depends on the summation order, which can move a
+    mean lying on a rounding boundary to either side.
+    """
+    total = F.sum(_col(c).cast(MEAN_DECIMAL)).cast("double")
+    return F.try_divide(total, F.count(_col(c)).cast("double"))
+
+
+# Decimal type used by exact_mean: 28 integer digits and 10 decimal places.
+MEAN_DECIMAL = "decimal(38,10)"
+
+
 def normal_cdf(c: Column | str) -> Column:
     """Standard normal distribution function Phi(x).
 

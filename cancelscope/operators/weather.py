@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cancelscope.functions.numeric import round_half_even_scaled
+from cancelscope.functions.numeric import exact_mean, round_half_even_scaled
 from cancelscope.operators.common import broadcast_if_small
 from cancelscope.operators.ingest import INGESTED_BOOKINGS_CTE, INGESTED_COLUMNS
 from cancelscope.schemas import KEPT_WEATHER, WEATHER_MEASURES
@@ -85,7 +85,7 @@ def build_seasonal_weather(enriched_train: DataFrame) -> DataFrame:
     more.  Values are rounded to 2 decimals.
     """
     return enriched_train.groupBy("hotel", F.month("arrival_date").alias("arrival_date_month")).agg(
-        *[round_half_even_scaled(F.avg(m), 2).alias(m) for m in KEPT_WEATHER]
+        *[round_half_even_scaled(exact_mean(m), 2).alias(m) for m in KEPT_WEATHER]
     )
 
 
@@ -205,7 +205,7 @@ FROM d GROUP BY ALL
 BUILD_SEASONAL_WEATHER_SQL = f"""
 WITH {ENRICH_BOOKINGS_WEATHER_CTE}
 SELECT hotel, CAST(month(arrival_date) AS INTEGER) AS arrival_date_month,
-       {', '.join(f'round_even(avg({m}) * 100, 0) / 100 AS {m}' for m in KEPT_WEATHER)}
+       {', '.join(f'round_even(CAST(sum(CAST({m} AS DECIMAL(38,10))) AS DOUBLE) / count({m}) * 100, 0) / 100 AS {m}' for m in KEPT_WEATHER)}
 FROM enriched WHERE arrival_date < DATE '2017-01-01'
 GROUP BY ALL
 """
