@@ -32,9 +32,20 @@ def write_parquet(
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a headed CSV folder and return the table read back with its schema."""
+    """Overwrite a headed CSV folder and return the table read back with its schema.
+
+    Nulls are written as empty fields, the usual headed-CSV convention, so
+    an empty string reads back as null; every other value round-trips.
+    """
     df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("header", True).csv(path)
-    return df.sparkSession.read.schema(df.schema).options(**_TEXT_OPTIONS).option("header", True).csv(path)
+    # Text with line breaks is written quoted; multiLine reads such a field back whole.
+    return (
+        df.sparkSession.read.schema(df.schema)
+        .options(**_TEXT_OPTIONS)
+        .option("header", True)
+        .option("multiLine", True)
+        .csv(path)
+    )
 
 
 def write_jsonl(df: DataFrame, path: str) -> DataFrame:
