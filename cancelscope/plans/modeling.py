@@ -69,9 +69,22 @@ def model_path(spark: SparkSession, data_dir: str, kind: str = CHOSEN_KIND) -> s
     return store_dir(spark, f"models/{kind}-{key}")
 
 
-def _fit_and_store(spark: SparkSession, data_dir: str, kind: str, path: str) -> tuple[PipelineModel, FeatureSpec, DataFrame]:
+def _stored_features(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, FeatureSpec]:
+    """Encode every prepared booking once and keep the stored copy for the rest of the job.
+
+    Fitting, scoring and measuring all read this table, so the weather join,
+    cleaning and encoding run once, and a lost executor costs a re-read of
+    the stored files rather than a re-run of the whole preparation.
+    """
     prep, spec = feature_spec(spark, data_dir)
-    encoded = prepare.encode_features(prep, spec)
+    encoded = write_parquet(prepare.encode_features(prep, spec), f"{out}/encoded", ["split"])
+    return encoded, spec
+
+
+def _fit_and_store(
+    spark: SparkSession, kind: str, path: str, stored: tuple[DataFrame, FeatureSpec]
+) -> tuple[PipelineModel, FeatureSpec, DataFrame]:
+    encoded, spec = stored
     model = models.fit(encoded, kind)
     models.save(spark, model, spec, path)
     return model, spec, encoded
@@ -83,7 +96,7 @@ def stored_model(spark: SparkSession, data_dir: str, kind: str = CHOSEN_KIND) ->
     try:
         model, spec = models.load(spark, path)
     except AnalysisException:
-        _fit_and_store(spark, data_dir, kind, path)
+        _fit_and_store(spark, kind, path, _stored_features(spark, data_dir, job_dir(spark, f"fit_{kind}")))
         model, spec = models.load(spark, path)
     return model, spec, path
 
@@ -101,9 +114,10 @@ def train_cancellation_model(spark: SparkSession, data_dir: str, out_dir: str |
     """Fit the chosen model on training rows, store it with its encoding, reload and score the test split."""
     out = out_dir or job_dir(spark, "train_cancellation_model")
     path = model_path(spark, data_dir, CHOSEN_KIND)
-    _, _, encoded = _fit_and_store(spark, data_dir, CHOSEN_KIND, path)
-    model, spec = models.load(spark, path)
-    test = prepare.encode_features(prepared(spark, data_dir, spec.countries), spec).filter(F.col("split") == "test")
+    stored = _stored_features(spark, data_dir, out)
+    _, _, encoded = _fit_and_store(spark, CHOSEN_KIND, path, stored)
+    model, _ = models.load(spark, path)
+    test = encoded.filter(F.col("split") == "test")
     scored = write_parquet(models.score(model, test).select("booking_id", "cancel_prob"), f"{out}/test_scores")
     write_report(spark, {"model_path": path, **_test_quality(scored, encoded)}, f"{out}/quality")
     return scored
@@ -111,8 +125,7 @@ def train_cancellation_model(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _train_other(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> DataFrame:
     out = out_dir or job_dir(spark, f"train_{kind}")
-    prep, spec = feature_spec(spark, data_dir)
-    encoded = prepare.encode_features(prep, spec)
+    encoded, spec = _stored_features(spark, data_dir, out)
     model = models.fit(encoded, kind)
     models.save(spark, model, spec, f"{out}/model")
     scored = write_parquet(
