@@ -14,7 +14,7 @@ from cancelscope.functions.dates import is_train
 from cancelscope.operators import explain, ingest, metrics, models, prepare, scores
 from cancelscope.operators.prepare import FeatureSpec
 from cancelscope.plans.enrichment import enriched
-from cancelscope.sources.sinks import write_parquet, write_report
+from cancelscope.sources.sinks import read_report, write_parquet, write_report
 from cancelscope.sources.storage import job_dir, store_dir
 from cancelscope.sources.tables import read_table
 
@@ -220,37 +220,64 @@ def _attribution_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, F
     return encoded, spec, path
 
 
-def attribution_table(spark: SparkSession, data_dir: str, encoded: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
-    """Attributions for ``encoded`` (default: every prepared booking) from the stored model."""
+def attribution_table(
+    spark: SparkSession,
+    data_dir: str,
+    encoded: DataFrame | None = None,
+    attributions_path: str | None = None,
+) -> tuple[DataFrame, list[str]]:
+    """Attributions for ``encoded`` (default: every prepared booking) from the stored model.
+
+    With ``attributions_path`` (the folder ``explain_bookings`` wrote), the
+    stored table is read instead of computing the attributions again.
+    """
+    if attributions_path is not None:
+        names = read_report(spark, f"{attributions_path}/feature_names")["features"]
+        return spark.read.schema(explain.ATTRIBUTION_SCHEMA).parquet(f"{attributions_path}/attributions"), names
     enc, spec, path = _attribution_input(spark, data_dir)
     ensemble = explain.load_ensemble(spark, path, len(spec.feature_names))
     return explain.explain(encoded if encoded is not None else enc, ensemble), spec.feature_names
 
 
 def explain_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the attribution table for every prepared booking and return it."""
+    """Write the attribution table for every prepared booking and return it.
+
+    The folder it writes can be passed as ``attributions_path`` to the
+    report jobs below, so the attributions are computed once.
+    """
     out = out_dir or job_dir(spark, "explain_bookings")
     attr, names = attribution_table(spark, data_dir)
     write_report(spark, {"features": names}, f"{out}/feature_names")
     return write_parquet(attr, f"{out}/attributions")
 
 
-def top_drivers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    attr, names = attribution_table(spark, data_dir)
+def top_drivers(spark: SparkSession, data_dir: str, k: int = 5, attributions_path: str | None = None) -> DataFrame:
+    attr, names = attribution_table(spark, data_dir, attributions_path=attributions_path)
     return explain.top_drivers(attr, names, k)
 
 
-def attribution_waterfall(spark: SparkSession, data_dir: str, max_steps: int = 10) -> DataFrame:
-    attr, names = attribution_table(spark, data_dir)
+def attribution_waterfall(
+    spark: SparkSession, data_dir: str, max_steps: int = 10, attributions_path: str | None = None
+) -> DataFrame:
+    attr, names = attribution_table(spark, data_dir, attributions_path=attributions_path)
     return explain.attribution_waterfall(attr, names, max_steps)
 
 
-def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    attr, names = attribution_table(spark, data_dir)
+def global_importance(spark: SparkSession, data_dir: str, attributions_path: str | None = None) -> DataFrame:
+    attr, names = attribution_table(spark, data_dir, attributions_path=attributions_path)
     return explain.global_importance(attr, names)
 
 
-def attribution_dependence(spark: SparkSession, data_dir: str, feature: str = "precipitation_sum", by: str = "lead_time") -> DataFrame:
+def attribution_dependence(
+    spark: SparkSession,
+    data_dir: str,
+    feature: str = "precipitation_sum",
+    by: str = "lead_time",
+    attributions_path: str | None = None,
+) -> DataFrame:
+    if attributions_path is not None:
+        attr, names = attribution_table(spark, data_dir, attributions_path=attributions_path)
+        return explain.attribution_dependence(attr, names, feature, by)
     encoded, _, _ = _attribution_input(spark, data_dir)
     attr, names = attribution_table(spark, data_dir, encoded)
     return explain.attribution_dependence(attr, names, feature, by, encoded=encoded)

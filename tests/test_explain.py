@@ -173,3 +173,15 @@ def test_dependence_bins_cover_the_value_range(made_up):
     dep = explain.attribution_dependence(made_up, NAMES, feature="c", by="a", by_edges=(0.5,), bins=2).collect()
     assert sum(r["n"] for r in dep) == 2
     assert {r["band"] for r in dep} == {"<= 0.5", "> 0.5"}
+
+
+def test_reports_read_a_stored_attribution_table(spark, small_dir, tmp_path):
+    out = str(tmp_path / "explained")
+    stored = modeling.explain_bookings(spark, small_dir, out_dir=out)
+    fresh = {r["feature"]: r["mean_abs"] for r in modeling.global_importance(spark, small_dir).collect()}
+    again = {r["feature"]: r["mean_abs"] for r in modeling.global_importance(spark, small_dir, attributions_path=out).collect()}
+    assert fresh.keys() == again.keys()
+    for name in fresh:
+        assert again[name] == pytest.approx(fresh[name], abs=1e-12)
+    drivers = modeling.top_drivers(spark, small_dir, attributions_path=out)
+    assert drivers.count() == 5 * stored.count()
