@@ -1,5 +1,5 @@
 """Tree attributions: exact Shapley values on small trees, additivity on the stored model,
-and the driver, waterfall and importance reports built on them."""
+and the top-driver, waterfall and importance reports built on them."""
 
 from __future__ import annotations
 
