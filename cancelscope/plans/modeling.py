@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
 
@@ -149,19 +150,27 @@ def train_boosted_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def score_bookings(spark: SparkSession, data_dir: str, score_table: str | None = None) -> DataFrame:
-    """Score every prepared booking with the stored model and append the run to a score table."""
+    """Score every prepared booking with the stored model and append the run to a score table.
+
+    Each run is stamped once and stored in its own ``run_id`` folder, so
+    reading the run back prunes to that folder however many runs the table
+    already holds.
+    """
     model, spec, _ = stored_model(spark, data_dir)
     encoded = prepare.encode_features(prepared(spark, data_dir, spec.countries), spec)
     table = score_table or f"{job_dir(spark, 'score_bookings')}/risk_scores"
+    scored_at = datetime.datetime.now(datetime.timezone.utc)
+    run_id = scored_at.strftime("%Y%m%dT%H%M%S%fZ")
     run = models.score(model, encoded).select(
         "booking_id",
         F.lit("cancelscope_" + CHOSEN_KIND).alias("model_name"),
-        F.current_timestamp().alias("scored_at"),
+        F.lit(scored_at).cast("timestamp").alias("scored_at"),
         "cancel_prob",
+        F.lit(run_id).alias("run_id"),
     )
-    stored = write_parquet(run, table, mode="append")
-    latest = stored.agg(F.max("scored_at")).first()[0]
-    return stored.filter(F.col("scored_at") == F.lit(latest)).select("booking_id", "cancel_prob")
+    run.write.mode("append").partitionBy("run_id").parquet(table)
+    stored = spark.read.parquet(table)
+    return stored.filter(F.col("run_id") == F.lit(run_id)).select("booking_id", "cancel_prob")
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

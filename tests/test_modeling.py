@@ -96,6 +96,7 @@ def test_score_bookings_appends_runs(spark, small_dir, tmp_path):
     stored = spark.read.parquet(table)
     assert stored.count() == 2 * len(one)
     assert stored.select("scored_at").distinct().count() == 2
+    assert stored.select("run_id").distinct().count() == 2
 
 
 def test_test_rows_do_not_change_fitted_state(spark, small_dir):
