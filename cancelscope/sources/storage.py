@@ -8,10 +8,9 @@ same place ``DataFrame.checkpoint()`` uses to cut lineage.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -20,18 +19,13 @@ def shared_dir(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` names it; the SparkContext adds a fresh
     subfolder per application for its own checkpoints, so the configured
     value is read first to keep stored state (models) across applications.
+    A session without it keeps its files in Spark's warehouse folder.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not configured and sc.master.startswith("local"):
-        # A single-machine session has no cluster folder; use a private scratch folder.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cancelscope-"))
-        configured = sc.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach."
-        )
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return configured.rstrip("/")
 
 
@@ -43,3 +37,14 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 def store_dir(spark: SparkSession, name: str) -> str:
     """A stable folder for state that outlives one run, such as a fitted model."""
     return f"{shared_dir(spark)}/cancelscope/store/{name}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh folder of the shared folder and read back.
+
+    Cuts the lineage, so that later steps neither repeat the work nor depend
+    on the executors that did it.
+    """
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
