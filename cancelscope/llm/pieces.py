@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -209,7 +210,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "piece_ids", t
     name = os.path.basename(model_path)
 
     @F.pandas_udf("string")
-    def spell(column: "pd.Series") -> "pd.Series":
+    def spell(column: pd.Series) -> pd.Series:
         pieces = _transducer(name)
         return column.map(lambda x: None if x is None else pieces.decode(np.asarray(x, np.int32)))
 
