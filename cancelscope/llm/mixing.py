@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cancelscope.llm.columns import let
 from cancelscope.sources.storage import stored
 from cancelscope.sources.tables import read_table
 
@@ -57,11 +58,6 @@ def _uniform(*keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(2**52)) / F.lit(float(2**52))
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _meet(state: Column, new: Column) -> Column:
     """One pivotal step between the open document of a block and the next one."""
     old = state["open"]
@@ -79,7 +75,7 @@ def _meet(state: Column, new: Column) -> Column:
             F.struct(left(new, new["p"] - words / new["size"]).alias("open"), F.concat(state["done"], done(old, m["rise"])).alias("done")),
         ).otherwise(F.struct(left(old, old["p"] + words / old["size"]).alias("open"), F.concat(state["done"], done(new, ~m["rise"])).alias("done")))
 
-    return _let(F.struct(up.alias("up"), down.alias("down"), (new["u"] * (up + down) < down).alias("rise")), move)
+    return let(F.struct(up.alias("up"), down.alias("down"), (new["u"] * (up + down) < down).alias("rise")), move)
 
 
 def pivotal_rounding(units: DataFrame, largest_group: int, seed: int = 0) -> DataFrame:
