@@ -190,7 +190,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     pairs = met.select(F.col("node").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a <> b")
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-duplicates")
     used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(used, "doc_id", "left_semi")
+    # Texts move once, to their doc_id, where both ends of a pair then find them.
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(used.hint("merge"), "doc_id", "left_semi")
     links = _verified(pairs, whole, common, common_weights, similarity)
     copies = worded.join(texts.select("copy_key", "node"), "copy_key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     groups = connected_components(links.union(copies), "near-duplicates")
