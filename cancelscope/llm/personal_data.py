@@ -218,7 +218,7 @@ def fit_field(docs: DataFrame, most: int = FIT_DOCUMENTS, steps: int = 300, pena
 
     def rows(batches):
         for batch in batches:
-            yield pd.DataFrame({"row": _training_rows(batch["text"])})
+            yield pd.DataFrame({"row": pd.Series(_training_rows(batch["text"]), dtype=object)})
 
     table = docs.where(chosen).select("text").mapInPandas(rows, "row array<double>").toPandas()
     labels, width = NONE + 1, len(_features(""))
