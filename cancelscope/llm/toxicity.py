@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from cancelscope.llm.labels import fitting_sample, held_out
 from cancelscope.llm.words import row_blocks
 from cancelscope.sources.tables import read_table
 
-FIT_DOCUMENTS = 5000
+FIT_DOCUMENTS = 4000
 SEEN_IN = 3  # n-grams in fewer documents of the sample have no weight
 
 
@@ -43,30 +44,30 @@ def _ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_toxicity(sample: DataFrame, steps: int = 80, penalty: float = 1e-4) -> ToxicityModel:
     """Fit on a bounded sample with ``text`` and ``label``.  Without both labels, every text scores the same."""
-    table = sample.select("text", F.col("label").cast("double").alias("label")).mapInArrow(_ngrams, "label double, ngrams array<int>").toArrow().combine_chunks()
+    table = sample.select("text", F.col("label").cast("double").alias("label")).mapInArrow(_ngrams, "label double, ngrams array<int>").toArrow()
     size = 1 << NGRAM_BITS
     label = table["label"].to_numpy()
     toxic = label.sum()
     if not 0 < toxic < len(label):
         return ToxicityModel(np.zeros(size, np.float32), float(np.log((toxic + 0.5) / (len(label) - toxic + 0.5))))
-    column = table["ngrams"].combine_chunks()
-    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-    ngrams, row = column.values.to_numpy(), np.repeat(np.arange(len(label), dtype=np.int32), np.diff(column.offsets.to_numpy()))
+    ngrams = np.concatenate([chunk.values.to_numpy() for chunk in table["ngrams"].chunks])
+    row = np.repeat(np.arange(len(label), dtype=np.int32), pc.list_value_length(table["ngrams"]).to_numpy())
+    del table
 
     seen = np.bincount(ngrams, minlength=size)
-    in_toxic = np.bincount(ngrams, label[row], size)
+    parts = [slice(n, n + 1_000_000) for n in range(0, len(ngrams), 1_000_000)]
+    in_toxic = sum(np.bincount(ngrams[p], label[row[p]], size) for p in parts)
     ratio = np.log((in_toxic + 1) / (toxic + 2)) - np.log((seen - in_toxic + 1) / (len(label) - toxic + 2))
     ratio[seen < SEEN_IN] = 0.0
-    used = ratio[ngrams] != 0
-    ngrams, row = ngrams[used], row[used]
-    scaled = ratio[ngrams].astype(np.float32)
 
     weights, bias = np.zeros(size), 0.0
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):  # Adam on the penalised logistic loss
-        logit = np.bincount(row, weights[ngrams] * scaled, len(label)) + bias
+        scaled = weights * ratio
+        logit = sum(np.bincount(row[p], scaled[ngrams[p]], len(label)) for p in parts) + bias
         error = (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - label) / len(label)
-        slope = np.append(np.bincount(ngrams, error[row] * scaled, size) + penalty * weights, error.sum())
+        toward = sum(np.bincount(ngrams[p], error[row[p]], size) for p in parts) * ratio
+        slope = np.append(toward + penalty * weights, error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         move = 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - 5 * move[-1]
