@@ -7,11 +7,11 @@ Each report is a single grouped pass with conditional aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cancelscope.functions.numeric import safe_ratio
-from cancelscope.operators.common import top_k_per_group, unpivot_columns
+from cancelscope.operators.common import unpivot_columns
 from cancelscope.operators.ingest import INGESTED_BOOKINGS_CTE
 
 # Expected label for each reservation status: a stay is 0, a cancellation or no-show is 1.
@@ -266,9 +266,9 @@ def contradictory_cohort_profile(bookings: DataFrame, top_values: int = 5) -> Da
     """First-time guests with past cancellations against repeat guests with past cancellations.
 
     Long form: for each cohort the whole-cohort row (dimension 'all'), then
-    the ``top_values`` commonest values of each dimension, each with its
-    count, share of the cohort, cancellation rate and lead-time mean and
-    median.
+    the values of each dimension (of market segment and past cancellations
+    only the ``top_values`` commonest), each with its count, share of the
+    cohort, cancellation rate and lead-time mean and median.
     """
     history = F.col("previous_cancellations") >= 1
     cohort = (
@@ -292,7 +292,9 @@ def contradictory_cohort_profile(bookings: DataFrame, top_values: int = 5) -> Da
         )
     )
     sizes = cells.filter(F.col("dimension") == "all").select("cohort", F.col("n").alias("_cohort_n"))
-    top = top_k_per_group(cells, ["cohort", "dimension"], [F.col("n").desc(), F.col("value").asc()], top_values)
+    order = Window.partitionBy("cohort", "dimension").orderBy(F.col("n").desc(), F.col("value").asc())
+    listed = ~F.col("dimension").isin("market_segment", "previous_cancellations") | (F.col("rank") <= top_values)
+    top = cells.withColumn("rank", F.row_number().over(order)).filter(listed)
     return top.join(F.broadcast(sizes), "cohort").select(
         "cohort",
         "dimension",

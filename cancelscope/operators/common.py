@@ -5,19 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Small dimension tables (weather, lookups, grids) are broadcast only below this size.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    The check is a count of at most ``max_rows + 1`` rows, so it stops early
-    on a large table.  Above the bound the plain DataFrame is returned and
-    Spark chooses a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+from cancelscope.sources.storage import stored
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -49,12 +37,12 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
 
     Rows are range-partitioned by the ordering, numbered within each range,
     and shifted by the row count of all earlier ranges (a table with one row
-    per partition, broadcast back).  The explicit partition count keeps the
-    layout fixed, so both uses of the range exchange agree.
+    per partition, broadcast back).  The ranged rows are stored once, so
+    numbering and counting see the same ranges.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()), "ranked")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )

@@ -25,6 +25,10 @@ SEED = 42
 MODEL_KINDS = ("boosted_trees", "gbt_deep", "random_forest", "logistic")
 
 
+LEAST_PARTITIONS = 8
+ROWS_PER_PARTITION = 25_000
+
+
 def _estimator(kind: str, n_train: int) -> Pipeline:
     if kind == "boosted_trees":
         # The chosen model: 100 rounds of shallow boosted trees.
@@ -75,10 +79,11 @@ def model_input(encoded: DataFrame) -> DataFrame:
 
 def fit(encoded_train: DataFrame, kind: str = "boosted_trees") -> PipelineModel:
     """Fit one model kind on training rows (the ``split`` column must be 'train')."""
-    spark = encoded_train.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = encoded_train.filter(F.col("split") == "train")
+    # The layout follows from the data alone, so a fixed seed gives the same model in any session.
+    parts = max(LEAST_PARTITIONS, -(-rows.count() // ROWS_PER_PARTITION))
     train = (
-        model_input(encoded_train.filter(F.col("split") == "train"))
+        model_input(rows)
         .repartition(parts, "booking_id")
         .sortWithinPartitions("booking_id")
         .persist(StorageLevel.MEMORY_AND_DISK)

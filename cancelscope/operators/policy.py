@@ -93,6 +93,7 @@ def threshold_sweep(responses: DataFrame, thresholds: list[float] | None = None,
     grid = _grid(responses, [(i, float(t)) for i, t in enumerate(ts)], "position int, threshold double")
     offered = F.col("cancel_prob") >= F.col("threshold")
     agg = responses.crossJoin(grid).groupBy("position", "threshold").agg(*_policy_aggregates(offered, F.lit(0.5)))
+    agg = grid.join(agg, ["position", "threshold"], "left").fillna(0)
     out = agg.select(
         "position",
         "threshold",
@@ -255,6 +256,7 @@ def policy_sensitivity(
     agg = responses.crossJoin(grid).groupBy("threshold", "buffer", "reduction").agg(
         *_policy_aggregates(offered, F.col("reduction"))
     )
+    agg = grid.join(agg, ["threshold", "buffer", "reduction"], "left").fillna(0)
     return agg.select(
         "threshold",
         "buffer",

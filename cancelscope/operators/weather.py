@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cancelscope.functions.numeric import exact_mean, round_half_even_scaled
-from cancelscope.operators.common import broadcast_if_small
 from cancelscope.operators.ingest import INGESTED_BOOKINGS_CTE, INGESTED_COLUMNS
 from cancelscope.schemas import KEPT_WEATHER, WEATHER_MEASURES
 
@@ -31,7 +30,7 @@ def unique_daily_weather(weather: DataFrame) -> DataFrame:
 
 def enrich_bookings_weather(ingested: DataFrame, weather: DataFrame) -> DataFrame:
     """Every booking with the ten arrival-day measures of its hotel; no match keeps nulls."""
-    daily = broadcast_if_small(
+    daily = (
         unique_daily_weather(weather).withColumnRenamed("weather_date", "arrival_date")
     )
     return ingested.join(daily, ["hotel", "arrival_date"], "left").select(*INGESTED_COLUMNS, *WEATHER_MEASURES)
@@ -39,7 +38,7 @@ def enrich_bookings_weather(ingested: DataFrame, weather: DataFrame) -> DataFram
 
 def weather_match_rate(ingested: DataFrame, weather: DataFrame) -> DataFrame:
     """How many bookings find a weather row for their hotel and arrival date."""
-    keys = broadcast_if_small(
+    keys = (
         weather.select("hotel", F.col("weather_date").alias("arrival_date")).distinct().withColumn("_hit", F.lit(1))
     )
     return (
@@ -120,8 +119,6 @@ _TOTALS = ["c_obs", "c_rain", "c_rainy", "c_tmax", "c_tmax_n"]
 def _window_sums(bookings: DataFrame, weather: DataFrame, start: Column, end: Column) -> DataFrame:
     """Sums of the running-total columns over [start, end] per booking (inclusive)."""
     totals, span = _running_totals(weather)
-    totals = broadcast_if_small(totals)
-    span = broadcast_if_small(span)
     b = bookings.select("booking_id", "hotel", start.alias("_start"), end.alias("_end")).join(span, "hotel", "left")
 
     def key(d: Column) -> Column:

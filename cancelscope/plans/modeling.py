@@ -66,7 +66,7 @@ def model_path(spark: SparkSession, data_dir: str, kind: str = CHOSEN_KIND) -> s
     The folder name depends on the data folder and on the estimator's
     settings, so a change of settings never loads a model fitted with others.
     """
-    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{models.describe(kind)}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{data_dir if ":/" in data_dir else os.path.abspath(data_dir)}|{models.describe(kind)}".encode()).hexdigest()[:16]
     return store_dir(spark, f"models/{kind}-{key}")
 
 
@@ -292,20 +292,17 @@ def attribution_dependence(
     return explain.attribution_dependence(attr, names, feature, by, encoded=encoded)
 
 
-def explanation_lookup(spark: SparkSession, data_dir: str, explain_top: int = 5000, list_size: int = 500) -> DataFrame:
+def explanation_lookup(spark: SparkSession, data_dir: str, list_size: int = 500) -> DataFrame:
     """Attributions of the risk priority list, or a flag that a booking has none.
 
-    As in the dashboard, only the ``explain_top`` riskiest bookings by stored
-    score are explained; listed bookings outside that set report no
-    explanation.
+    Every listed booking that the model can encode is explained.
     """
     from cancelscope.operators import risk
 
     scored = scores.scored_table(read_table(spark, data_dir, "hotel_bookings"), read_table(spark, data_dir, "risk_scores"))
     listed = risk.risk_priority_list(scored, n=list_size).select("rank", "booking_id", "cancel_prob")
-    riskiest = risk.riskiest_bookings(scored, explain_top).select("booking_id")
     enc, _, _ = _attribution_input(spark, data_dir)
-    attr, names = attribution_table(spark, data_dir, enc.join(riskiest, "booking_id", "left_semi"))
+    attr, names = attribution_table(spark, data_dir, enc.join(listed, "booking_id", "left_semi"))
     found = attr.select(
         "booking_id",
         F.lit(True).alias("has_explanation"),

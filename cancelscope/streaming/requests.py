@@ -21,7 +21,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancelscope.operators.common import broadcast_if_small
 from cancelscope.operators.weather import SEASONAL_COLUMNS
 from cancelscope.schemas import BOOKING_REQUESTS, KEPT_WEATHER
 from cancelscope.sources.tables import read_stream
@@ -90,7 +89,7 @@ def complete_requests(requests: DataFrame, seasonal: DataFrame) -> DataFrame:
             "arrival_date_day_of_month": _date_part(F.dayofmonth, DEFAULT_ARRIVAL[3]),
         }
     )
-    lookup = broadcast_if_small(
+    lookup = (
         seasonal.select(*SEASONAL_COLUMNS).dropDuplicates(["hotel", "arrival_date_month"])
     ).select("hotel", "arrival_date_month", *[F.col(m).alias(f"_s_{m}") for m in KEPT_WEATHER])
     joined = filled.join(lookup, ["hotel", "arrival_date_month"], "left")
