@@ -138,9 +138,10 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the plan takes it; all columns stay."""
-    plan = mix_plan(docs, seed).where("copies > 0").groupBy(F.col("doc_id").alias("_doc"), F.col("source").alias("_source")).agg(F.first("copies").alias("_copies"))
-    joined = docs.join(plan, docs["doc_id"].eqNullSafe(F.col("_doc")) & docs["source"].eqNullSafe(F.col("_source")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    plan = mix_plan(docs, seed).where("copies > 0").groupBy("doc_id", "source").agg(F.first("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(plan, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
