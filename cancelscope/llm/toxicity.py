@@ -23,7 +23,8 @@ from cancelscope.llm.words import row_blocks
 from cancelscope.sources.tables import read_table
 
 FIT_DOCUMENTS = 4000
-SEEN_IN = 3  # n-grams in fewer documents of the sample have no weight
+# An n-gram whose counts in toxic and other documents differ by less than five standard deviations has no weight.
+DEVIATIONS = 5.0
 
 
 class ToxicityModel(NamedTuple):
@@ -58,13 +59,18 @@ def fit_toxicity(sample: DataFrame, steps: int = 80, penalty: float = 1e-4) -> T
     parts = [slice(n, n + 1_000_000) for n in range(0, len(ngrams), 1_000_000)]
     in_toxic = sum(np.bincount(ngrams[p], label[row[p]], size) for p in parts)
     ratio = np.log((in_toxic + 1) / (toxic + 2)) - np.log((seen - in_toxic + 1) / (len(label) - toxic + 2))
-    ratio[seen < SEEN_IN] = 0.0
+    expected = seen * toxic / len(label)
+    spread = np.sqrt(expected * (1 - toxic / len(label)))
+    ratio[np.abs(in_toxic - expected) < DEVIATIONS * np.maximum(spread, 0.1)] = 0.0
+    used = ratio[ngrams] != 0
+    ngrams, row = ngrams[used], row[used]
+    parts = [slice(n, n + 1_000_000) for n in range(0, len(ngrams), 1_000_000)]
 
     weights, bias = np.zeros(size), 0.0
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):  # Adam on the penalised logistic loss
         scaled = weights * ratio
-        logit = sum(np.bincount(row[p], scaled[ngrams[p]], len(label)) for p in parts) + bias
+        logit = sum(np.bincount(row[p], scaled[ngrams[p]], len(label)) for p in parts) + np.full(len(label), bias)
         error = (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - label) / len(label)
         toward = sum(np.bincount(ngrams[p], error[row[p]], size) for p in parts) * ratio
         slope = np.append(toward + penalty * weights, error.sum())
