@@ -28,7 +28,9 @@ from cancelscope.sources.tables import read_table
 
 MODEL_NAME = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_SEGMENTS = 1_000_000
+# What a worker remembers between texts: short segments, and whether two pieces stay apart.
+CACHED_SEGMENTS = 250_000
+CACHED_LENGTH = 40
 
 
 class PieceTransducer:
@@ -71,6 +73,8 @@ class PieceTransducer:
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` from single characters ends in these two pieces."""
+        if len(self.apart) >= CACHED_SEGMENTS:
+            self.apart.clear()
         apart = self.apart[left, right] = self._merged(left + right) == [p for p in (left, right) if p]
         return apart
 
@@ -142,9 +146,11 @@ class PieceTransducer:
                 out += [self.bytes[b] for b in piece.encode()]
             elif not out or out[-1] != self.unknown:
                 out.append(self.unknown)
+        ids = np.array(out, np.int32).tobytes()
         if len(self.known) >= CACHED_SEGMENTS:
             self.known.clear()
-        ids = self.known[segment] = np.array(out, np.int32).tobytes()
+        if len(segment) <= CACHED_LENGTH:
+            self.known[segment] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
