@@ -70,16 +70,19 @@ def _assigned(vectors: DataFrame, centres: np.ndarray, cosine: float) -> DataFra
                 near.append(np.flatnonzero(along[best] - along <= chord * gaps[best]).tolist())
             yield batch.assign(cell=cells, near=near)
 
-    return vectors.mapInPandas(assign, "vec_id long, label int, embedding array<double>, cell int, near array<int>")
+    return vectors.mapInPandas(assign, "vec_id long, label int, embedding array<double>, copies long, cell int, near array<int>")
 
 
 def _block_links(cosine: float):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links between the two blocks of a pair, or inside a block paired with itself."""
+        """Links between the two blocks of a pair, or inside a block paired with itself.
+
+        A link counts as often as the vector at its other end has copies.
+        """
         x = np.array(rows["embedding"].tolist(), np.float64)
         x /= np.abs(x).max(axis=1, keepdims=True)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        ids, own = rows["vec_id"].to_numpy(), rows["own"].to_numpy()
+        ids, own, copies = (rows[c].to_numpy() for c in ("vec_id", "own", "copies"))
         left, right = (np.flatnonzero(own == side) for side in (rows["low"].iloc[0], rows["high"].iloc[0]))
         same = rows["low"].iloc[0] == rows["high"].iloc[0]
         degree, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
@@ -90,8 +93,8 @@ def _block_links(cosine: float):
             a, b = part[a], right[b]
             ends.append(np.stack([a, b])[:, a < b if same else slice(None)])
         a, b = np.concatenate(ends, axis=1) if ends else np.zeros((2, 0), np.int64)
-        np.add.at(degree, a, 1)
-        np.add.at(degree, b, 1)
+        np.add.at(degree, a, copies[b])
+        np.add.at(degree, b, copies[a])
         while len(a) and (group[a] != group[b]).any():
             low = np.minimum(group[a], group[b])
             np.minimum.at(group, a, low)
@@ -119,8 +122,13 @@ def embedding_duplicate_groups(embeddings: DataFrame, cosine: float = COSINE) ->
     rows = rows.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)
-    rows = stored(rows.withColumn("usable", F.coalesce(usable, F.lit(False))), "embedding-duplicates")
-    vectors = rows.where("usable").drop("usable")
+    # Equal vectors are compared as one, so a vector with many copies costs no more than any other.
+    digest = F.when(usable, F.struct("label", F.xxhash64("embedding").alias("x"), F.xxhash64(F.lit(1), "embedding").alias("y")))
+    rows = stored(rows.withColumn("same", digest), "embedding-duplicates")
+    vectors = rows.where("same is not null").groupBy("same").agg(F.min(F.struct("vec_id", "label", "embedding")).alias("first"), F.count("*").alias("copies"))
+    vectors = stored(vectors.select("same", "first.*", "copies"), "embedding-duplicates")
+    known = vectors.select("same", "vec_id", "copies")
+    vectors = vectors.drop("same")
     assigned = stored(_assigned(vectors, fit_cells(vectors), cosine), "embedding-duplicates")
 
     # Cells of one label are cut into blocks of about BLOCK_VECTORS vectors.
@@ -130,13 +138,16 @@ def embedding_duplicate_groups(embeddings: DataFrame, cosine: float = COSINE) ->
     placed = assigned.join(blocks, ["label", "cell"]).withColumn("own", name("cell", F.pmod(F.xxhash64("vec_id"), "parts"))).drop("parts", "cell")
     met = placed.withColumn("cell", F.explode("near")).drop("near").join(blocks, ["label", "cell"])
     met = met.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("with", name("cell", "with"))
-    met = met.select("vec_id", "label", "embedding", "own", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
+    met = met.select("vec_id", "label", "embedding", "copies", "own", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
     found = stored(met.groupBy("label", "low", "high").applyInPandas(_block_links(cosine), "vec_id long, links long, other long"), "embedding-duplicates")
 
     degrees = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")), "embedding-duplicates")
-    out = rows.select("vec_id").join(degrees, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    known = known.join(degrees, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    known = known.select("same", links.alias("n_links"), F.coalesce("component", "vec_id").alias("component"))
     component = F.coalesce("component", "vec_id")
+    out = rows.select("vec_id", "same").join(known, "same", "left")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
 
 
