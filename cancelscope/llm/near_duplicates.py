@@ -183,11 +183,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     signed = stored(_signatures(docs, common, common_weights), "near-duplicates")
     worded = signed.where((F.size("bands") > 0) & F.col("doc_id").isNotNull())
     texts = worded.groupBy("copy_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    # Within a band, each text is held against the first and the last text, so links stay linear in the group.
+    # Within a band, each text is held against three others, so links stay linear in the group: the first, the
+    # last and the most central one, which meets the most texts over all bands, as the original of edited copies does.
     banded = stored(texts.select("node", F.posexplode("bands").alias("band", "key")), "near-duplicates")
-    hubs = banded.groupBy("band", "key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    met = banded.join(hubs, ["band", "key"])
-    pairs = met.select(F.col("node").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a <> b")
+    hubs = banded.groupBy("band", "key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high")
+    met = stored(banded.join(hubs, ["band", "key"]), "near-duplicates")
+    degrees = met.groupBy("node").agg(F.sum("n").alias("degree"))
+    centres = met.join(degrees, "node").groupBy("band", "key").agg(F.max(F.struct("degree", "node"))["node"].alias("centre"))
+    met = met.join(centres, ["band", "key"])
+    pairs = met.select(F.col("node").alias("b"), F.explode(F.array("low", "high", "centre")).alias("a")).where("a <> b")
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-duplicates")
     used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # Texts move once, to their doc_id, where both ends of a pair then find them.

@@ -261,6 +261,27 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_edited_copies_meet_through_their_original(spark):
+    """Copies edited in different places are alike only to the original, which is neither the first nor the last id."""
+    words, texts = prose(500, 200).split(), []
+    for n in range(45):
+        copy = list(words)
+        copy[5 + 2 * n], copy[105 + 2 * n] = prose(600 + n, 2).split()
+        texts.append(" ".join(copy))
+    texts.insert(22, " ".join(words))
+    others = [prose(700 + n, 200) for n in range(45)]
+    docs = spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [found[n] for n in range(46)] == [0] * 46
+    assert all(found[n] == n for n in range(46, 91))
+
+
+def test_embeddings_count_copies_as_links(spark):
+    rows = [(n, [1.0, 0.0], 1) for n in range(5)] + [(5, [1.0, 0.1], 1), (6, [0.0, 1.0], 1), (7, [1.0, 0.0], 2)]
+    found = embedding_duplicates.embedding_duplicate_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == [*[(n, 5, 0) for n in range(6)], (6, 0, 6), (7, 0, 7)]
+
+
 def test_quality_rules_match_plain_counts(spark, odd_docs, no_docs):
     draw = random.Random(8)
     rows = [(n, "\n".join(draw.choices([prose(k, 9) for k in range(n % 7 + 2)] + ["", "a # b|c"], k=8)), "en", "s") for n in range(80)]
