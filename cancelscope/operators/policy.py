@@ -6,9 +6,8 @@ offered or declined, ``adr * (1 - discount/100) * (1 - 0.5 p)`` when
 accepted, and 0 otherwise.  The overbooking walk risk is the normal-tail
 chance that accepters' arrivals exceed their expectation by more than 5%.
 
-A sweep over thresholds is one scan: the small threshold grid is broadcast,
-crossed with the responses and aggregated per threshold with map-side
-partial aggregation, so the grid never multiplies shuffled data.
+A sweep is one scan: responses are summed per decision and probability band,
+and every row of the grid is worked out from those few sums.
 """
 
 from __future__ import annotations
@@ -48,31 +47,44 @@ SWEEP_COLUMNS = [
 ]
 
 
-def _grid(responses: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
-    return F.broadcast(responses.sparkSession.createDataFrame(rows, schema))
+def _policy_totals(responses: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
+    """Totals of every grid row, which holds at least a ``threshold`` and a ``reduction``.
 
-
-def _policy_aggregates(offered: Column, reduction: Column) -> list[Column]:
-    p, adr, disc, decision = F.col("cancel_prob"), F.col("adr"), F.col("discount"), F.col("decision")
-    accepted = offered & (decision == F.lit(ACCEPT))
-    keep = adr * (F.lit(1.0) - p)
-    revenue = (
-        F.when(~offered | (decision == F.lit(DECLINE)), keep)
-        .when(accepted, adr * (F.lit(1.0) - disc / F.lit(100.0)) * (F.lit(1.0) - reduction * p))
-        .otherwise(F.lit(0.0))
+    Responses are summed once per decision and probability band, the number of
+    thresholds that a probability reaches.  Revenue is linear in the reduction,
+    and the walk terms need only the sums of ``p`` and ``p * p``, so each grid
+    row follows from these few sums.  Grid rows without responses have zeros.
+    """
+    grid = responses.sparkSession.createDataFrame(rows, schema)
+    thresholds = sorted({row[grid.columns.index("threshold")] for row in rows})
+    p, adr = F.col("cancel_prob"), F.col("adr")
+    reached = sum((F.when(p >= F.lit(t), 1).otherwise(0) for t in thresholds), F.lit(0))
+    offer = adr * (F.lit(1.0) - F.col("discount") / F.lit(100.0))
+    sums = responses.groupBy(reached.alias("reached"), "decision").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(adr * (F.lit(1.0) - p)).alias("keep"),
+        F.sum(F.when(p.isNotNull(), offer)).alias("offer"),
+        F.sum(offer * p).alias("offer_p"),
+        F.sum(p).alias("p"),
+        F.sum(p * p).alias("pp"),
+    )
+    needed = sum((F.when(F.col("threshold") >= F.lit(t), 1).otherwise(0) for t in thresholds), F.lit(0))
+    offered = F.col("reached") >= needed
+    accepted, declined, cancelled = (offered & (F.col("decision") == F.lit(d)) for d in (ACCEPT, DECLINE, CANCEL))
+    r = F.col("reduction")
+    total = lambda value, where=None: F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+    revenue = F.when(~offered | declined, F.col("keep")).when(accepted, F.col("offer") - r * F.col("offer_p"))
+    return grid.join(F.broadcast(sums), F.lit(True), "left").groupBy(*grid.columns).agg(
+        total(F.col("n")).alias("n_total"),
+        total(F.col("n"), offered).alias("n_offered"),
+        total(F.col("n"), accepted).alias("n_accepted"),
+        total(F.col("n"), declined).alias("n_declined"),
+        total(F.col("n"), cancelled).alias("n_cancelled"),
+        total(F.col("keep")).alias("_baseline"),
+        total(revenue).alias("_flexi"),
+        total(F.col("n") - r * F.col("p"), accepted).alias("_e"),
+        total(r * F.col("p") - r * r * F.col("pp"), accepted).alias("_v"),
     )
-    s = F.lit(1.0) - reduction * p
-    return [
-        F.count(F.lit(1)).alias("n_total"),
-        F.count_if(offered).alias("n_offered"),
-        F.count_if(accepted).alias("n_accepted"),
-        F.count_if(offered & (decision == F.lit(DECLINE))).alias("n_declined"),
-        F.count_if(offered & (decision == F.lit(CANCEL))).alias("n_cancelled"),
-        F.sum(keep).alias("_baseline"),
-        F.sum(revenue).alias("_flexi"),
-        F.sum(F.when(accepted, s)).alias("_e"),
-        F.sum(F.when(accepted, s * (F.lit(1.0) - s))).alias("_v"),
-    ]
 
 
 def _uplift(baseline: Column, flexi: Column) -> Column:
@@ -90,10 +102,8 @@ def _rate(num: str) -> Column:
 def threshold_sweep(responses: DataFrame, thresholds: list[float] | None = None, with_position: bool = False) -> DataFrame:
     """Revenue uplift and walk risk per threshold, rounded as reported."""
     ts = thresholds or DEFAULT_THRESHOLDS
-    grid = _grid(responses, [(i, float(t)) for i, t in enumerate(ts)], "position int, threshold double")
-    offered = F.col("cancel_prob") >= F.col("threshold")
-    agg = responses.crossJoin(grid).groupBy("position", "threshold").agg(*_policy_aggregates(offered, F.lit(0.5)))
-    agg = grid.join(agg, ["position", "threshold"], "left").fillna(0)
+    rows = [(i, float(t), 0.5) for i, t in enumerate(ts)]
+    agg = _policy_totals(responses, rows, "position int, threshold double, reduction double")
     out = agg.select(
         "position",
         "threshold",
@@ -251,12 +261,7 @@ def policy_sensitivity(
         for b in (buffers or BUFFERS)
         for r in (reductions or REDUCTIONS)
     ]
-    grid = _grid(responses, rows, "threshold double, buffer double, reduction double")
-    offered = F.col("cancel_prob") >= F.col("threshold")
-    agg = responses.crossJoin(grid).groupBy("threshold", "buffer", "reduction").agg(
-        *_policy_aggregates(offered, F.col("reduction"))
-    )
-    agg = grid.join(agg, ["threshold", "buffer", "reduction"], "left").fillna(0)
+    agg = _policy_totals(responses, rows, "threshold double, buffer double, reduction double")
     return agg.select(
         "threshold",
         "buffer",
