@@ -17,12 +17,14 @@ the only state is the stored table itself.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelscope.operators.weather import SEASONAL_COLUMNS
 from cancelscope.schemas import BOOKING_REQUESTS, KEPT_WEATHER
+from cancelscope.sources.sinks import read_optional
 from cancelscope.sources.tables import read_stream
 
 TEXT_FIELDS = ["hotel", "meal", "market_segment", "country", "reserved_room_type", "customer_type"]
@@ -99,21 +101,21 @@ def complete_requests(requests: DataFrame, seasonal: DataFrame) -> DataFrame:
     ).select(*COMPLETED_COLUMNS)
 
 
-def _stored_keys(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(target)
-    except AnalysisException:
-        return None
-    return stored.filter(F.col("batch_id") != F.lit(batch_id)).select("request_id", "received_date")
+def stored_keys(spark: SparkSession, target: str, batch_id: int, days: list[datetime.date | None]) -> DataFrame:
+    """Keys that other batches stored for requests received on ``days``; only those folders are read."""
+    schema = "request_id long, batch_id long, received_date date"
+    received = F.col("received_date")
+    wanted = received.isin([d for d in days if d is not None]) | (received.isNull() if None in days else F.lit(False))
+    stored = read_optional(spark, target, spark.createDataFrame([], schema).schema)
+    return stored.where(wanted & (F.col("batch_id") != F.lit(batch_id))).select("request_id", "received_date")
 
 
 def _write_batch(batch: DataFrame, batch_id: int, target: str, transform) -> None:
-    spark = batch.sparkSession
     fresh = batch.dropDuplicates(["request_id"]).withColumn("received_date", F.to_date("received_at"))
-    seen = _stored_keys(spark, target, batch_id)
-    if seen is not None:
-        fresh = fresh.join(seen, ["request_id", "received_date"], "left_anti")
-    out = transform(fresh.drop("received_date"))
+    days = [row[0] for row in batch.select(F.to_date("received_at")).distinct().collect()]
+    seen = stored_keys(batch.sparkSession, target, batch_id, days).alias("seen")
+    same = F.expr("fresh.request_id = seen.request_id AND fresh.received_date <=> seen.received_date")
+    out = transform(fresh.alias("fresh").join(seen, same, "left_anti").drop("received_date"))
     out.withColumn("received_date", F.to_date("received_at")).write.mode("overwrite").partitionBy(
         "received_date"
     ).parquet(f"{target}/batch_id={batch_id}")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import datetime
+import io
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +71,17 @@ def test_scored_requests(spark, small_dir, tmp_path):
     assert scored.count() == scored.select("request_id").distinct().count() == n_requests
     bad = scored.filter(~F.col("cancel_prob").between(0.0, 1.0) | (F.size("top_drivers") != 5))
     assert bad.count() == 0
+
+
+def test_stored_requests_are_read_for_the_days_of_the_batch_only(spark, tmp_path):
+    target = str(tmp_path / "completed")
+    days = [datetime.date(2017, 1, 1), datetime.date(2017, 1, 2), None]
+    rows = [(i, 0, day) for i, day in enumerate(days)]
+    spark.createDataFrame(rows, "request_id long, batch_id long, received_date date").write.partitionBy("batch_id", "received_date").parquet(target)
+    keys = requests.stored_keys(spark, target, 1, days[1:])
+    assert sorted(r["request_id"] for r in keys.collect()) == [1, 2]
+    assert requests.stored_keys(spark, target, 0, days).count() == 0
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        keys.explain("formatted")
+    filters = [line for line in plan.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert filters and all("received_date" in line for line in filters)
