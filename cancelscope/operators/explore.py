@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cancelscope.operators.common import top_k
+from cancelscope.operators.moments import pair_moments
 from cancelscope.operators.weather import ENRICH_BOOKINGS_WEATHER_CTE
 from cancelscope.schemas import WEATHER_MEASURES
 
@@ -171,35 +172,15 @@ CORRELATION_COLUMNS = [
 def correlation_matrix(table: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair over the rows complete for that pair.
 
-    Each row is expanded into one (pair, x, y) entry per unordered pair that
-    it completes, and the co-moments are aggregated per pair.  The expansion
-    is pipelined into the partial aggregate, whose hash table holds one
-    entry per pair, so only ``pairs`` small rows per task are shuffled.
     ``r`` is null when fewer than two rows are complete or a side is
     constant there.
     """
     cols = columns or CORRELATION_COLUMNS
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    entries = F.array(
-        *[
-            F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-            for i, (a, b) in enumerate(pairs)
-        ]
-    )
-    complete = F.filter(entries, lambda e: e["x"].isNotNull() & e["y"].isNotNull())
-    moments = (
-        table.select(F.inline(complete))
-        .groupBy("pair")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.regr_sxy("y", "x").alias("sxy"),
-            F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_syy("y", "x").alias("syy"),
-        )
-    )
+    places = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    moments = pair_moments(table, cols, places)
     names = F.broadcast(
         table.sparkSession.createDataFrame(
-            [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
+            [(n, cols[i], cols[j]) for n, (i, j) in enumerate(places)], "pair int, col_a string, col_b string"
         )
     )
     every = names.join(moments, "pair", "left")

@@ -55,3 +55,16 @@ def test_lead_band_edges(spark):
     df = spark.createDataFrame([(v, 1) for v in [0, 7, 8, 999, 1000]], "lead_time int, is_canceled int")
     got = sorted((r["lo"], r["hi"], r["n"]) for r in explore.rate_by_lead_bins(df).collect())
     assert got == [(0, 7, 1), (7, 30, 1), (365, 999, 1)]
+
+
+def test_correlations_over_complete_rows_in_any_partitioning(spark):
+    rows = [(1.0, 2.0, 0.1), (2.0, 4.5, 0.1), (3.0, None, 7.0), (None, 1.0, 0.1), (4.0, 7.0, 0.1)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    for parts in (1, 3, 8):
+        got = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in explore.correlation_matrix(df.repartition(parts), ["a", "b", "c"]).collect()}
+        assert len(got) == 9
+        assert got["a", "b"] == got["b", "a"] == (3, pytest.approx(0.98198051, abs=1e-6))
+        # Where b is known, c is constant.
+        assert got["b", "c"] == (4, None)
+    empty = explore.correlation_matrix(df.limit(0), ["a", "b"]).collect()
+    assert [(r["n"], r["r"]) for r in empty] == [(0, None)] * 4
