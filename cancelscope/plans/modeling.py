@@ -15,7 +15,7 @@ from cancelscope.functions.dates import is_train
 from cancelscope.operators import explain, ingest, metrics, models, prepare, scores
 from cancelscope.operators.prepare import FeatureSpec
 from cancelscope.plans.enrichment import enriched
-from cancelscope.sources.sinks import read_report, write_parquet, write_report
+from cancelscope.sources.sinks import is_missing_path, read_report, write_parquet, write_report
 from cancelscope.sources.storage import job_dir, store_dir
 from cancelscope.sources.tables import read_table
 
@@ -96,7 +96,9 @@ def stored_model(spark: SparkSession, data_dir: str, kind: str = CHOSEN_KIND) ->
     path = model_path(spark, data_dir, kind)
     try:
         model, spec = models.load(spark, path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
         _fit_and_store(spark, kind, path, _stored_features(spark, data_dir, job_dir(spark, f"fit_{kind}")))
         model, spec = models.load(spark, path)
     return model, spec, path
@@ -223,57 +225,55 @@ def feature_ablation(spark: SparkSession, data_dir: str, kind: str = "logistic")
     )
 
 
-def _attribution_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpec, str]:
-    _, spec, path = stored_model(spark, data_dir)
-    encoded = prepare.encode_features(prepared(spark, data_dir, spec.countries), spec)
-    return encoded, spec, path
-
-
-def attribution_table(
-    spark: SparkSession,
-    data_dir: str,
-    encoded: DataFrame | None = None,
-    attributions_path: str | None = None,
-) -> tuple[DataFrame, list[str]]:
-    """Attributions for ``encoded`` (default: every prepared booking) from the stored model.
+def explain_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the attribution table for every prepared booking and return it.
 
-    With ``attributions_path`` (the folder ``explain_bookings`` wrote), the
-    stored table is read instead of computing the attributions again.
+    The report jobs below read the table of the last run, so attributions are
+    computed once.  Run this job again when bookings or the model have changed.
     """
-    if attributions_path is not None:
-        names = read_report(spark, f"{attributions_path}/feature_names")["features"]
-        return spark.read.schema(explain.ATTRIBUTION_SCHEMA).parquet(f"{attributions_path}/attributions"), names
-    enc, spec, path = _attribution_input(spark, data_dir)
-    ensemble = explain.load_ensemble(spark, path, len(spec.feature_names))
-    return explain.explain(encoded if encoded is not None else enc, ensemble), spec.feature_names
+    out = out_dir or job_dir(spark, "explain_bookings")
+    _, spec, model = stored_model(spark, data_dir)
+    encoded = prepare.encode_features(prepared(spark, data_dir, spec.countries), spec)
+    ensemble = explain.load_ensemble(spark, model, len(spec.feature_names))
+    attributions = write_parquet(explain.explain(encoded, ensemble), f"{out}/attributions")
+    write_report(spark, {"features": spec.feature_names}, f"{out}/feature_names")
+    write_report(spark, {"path": out}, f"{model}/last_explained")
+    return attributions
 
 
-def explain_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the attribution table for every prepared booking and return it.
+def attribution_table(spark: SparkSession, data_dir: str, attributions_path: str | None = None) -> tuple[DataFrame, list[str]]:
+    """Stored attributions and the names of their features.
 
-    The folder it writes can be passed as ``attributions_path`` to the
-    report jobs below, so the attributions are computed once.
+    Reads the folder ``attributions_path`` that ``explain_bookings`` wrote, by
+    default that of its last run.  Without such a run, the bookings are explained first.
     """
-    out = out_dir or job_dir(spark, "explain_bookings")
-    attr, names = attribution_table(spark, data_dir)
-    write_report(spark, {"features": names}, f"{out}/feature_names")
-    return write_parquet(attr, f"{out}/attributions")
+    last = f"{model_path(spark, data_dir)}/last_explained"
+    try:
+        path = attributions_path or read_report(spark, last)["path"]
+        names = read_report(spark, f"{path}/feature_names")["features"]
+    except AnalysisException as err:
+        if attributions_path is not None or not is_missing_path(err):
+            raise
+        explain_bookings(spark, data_dir)
+        path = read_report(spark, last)["path"]
+        names = read_report(spark, f"{path}/feature_names")["features"]
+    return spark.read.schema(explain.ATTRIBUTION_SCHEMA).parquet(f"{path}/attributions"), names
 
 
 def top_drivers(spark: SparkSession, data_dir: str, k: int = 5, attributions_path: str | None = None) -> DataFrame:
-    attr, names = attribution_table(spark, data_dir, attributions_path=attributions_path)
+    attr, names = attribution_table(spark, data_dir, attributions_path)
     return explain.top_drivers(attr, names, k)
 
 
 def attribution_waterfall(
     spark: SparkSession, data_dir: str, max_steps: int = 10, attributions_path: str | None = None
 ) -> DataFrame:
-    attr, names = attribution_table(spark, data_dir, attributions_path=attributions_path)
+    attr, names = attribution_table(spark, data_dir, attributions_path)
     return explain.attribution_waterfall(attr, names, max_steps)
 
 
 def global_importance(spark: SparkSession, data_dir: str, attributions_path: str | None = None) -> DataFrame:
-    attr, names = attribution_table(spark, data_dir, attributions_path=attributions_path)
+    attr, names = attribution_table(spark, data_dir, attributions_path)
     return explain.global_importance(attr, names)
 
 
@@ -284,25 +284,19 @@ def attribution_dependence(
     by: str = "lead_time",
     attributions_path: str | None = None,
 ) -> DataFrame:
-    if attributions_path is not None:
-        attr, names = attribution_table(spark, data_dir, attributions_path=attributions_path)
-        return explain.attribution_dependence(attr, names, feature, by)
-    encoded, _, _ = _attribution_input(spark, data_dir)
-    attr, names = attribution_table(spark, data_dir, encoded)
-    return explain.attribution_dependence(attr, names, feature, by, encoded=encoded)
-
+    attr, names = attribution_table(spark, data_dir, attributions_path)
+    return explain.attribution_dependence(attr, names, feature, by)
 
-def explanation_lookup(spark: SparkSession, data_dir: str, list_size: int = 500) -> DataFrame:
-    """Attributions of the risk priority list, or a flag that a booking has none.
 
-    Every listed booking that the model can encode is explained.
-    """
+def explanation_lookup(
+    spark: SparkSession, data_dir: str, list_size: int = 500, attributions_path: str | None = None
+) -> DataFrame:
+    """Stored attributions of the risk priority list, or a flag that a booking has none."""
     from cancelscope.operators import risk
 
     scored = scores.scored_table(read_table(spark, data_dir, "hotel_bookings"), read_table(spark, data_dir, "risk_scores"))
     listed = risk.risk_priority_list(scored, n=list_size).select("rank", "booking_id", "cancel_prob")
-    enc, _, _ = _attribution_input(spark, data_dir)
-    attr, names = attribution_table(spark, data_dir, enc.join(listed, "booking_id", "left_semi"))
+    attr, names = attribution_table(spark, data_dir, attributions_path)
     found = attr.select(
         "booking_id",
         F.lit(True).alias("has_explanation"),

@@ -59,12 +59,16 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).options(**_TEXT_OPTIONS).option("mode", "FAILFAST").json(path)
 
 
+def is_missing_path(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
 def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet lookup table; a missing table reads as empty."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if is_missing_path(err):
             return spark.createDataFrame([], schema)
         raise
 

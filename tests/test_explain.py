@@ -185,3 +185,13 @@ def test_reports_read_a_stored_attribution_table(spark, small_dir, tmp_path):
         assert again[name] == pytest.approx(fresh[name], abs=1e-12)
     drivers = modeling.top_drivers(spark, small_dir, attributions_path=out)
     assert drivers.count() == 5 * stored.count()
+
+
+def test_every_listed_booking_with_a_stored_row_is_explained(spark, small_dir, tmp_path):
+    out = str(tmp_path / "explained")
+    explained = {r["booking_id"] for r in modeling.explain_bookings(spark, small_dir, out_dir=out).select("booking_id").collect()}
+    listed = modeling.explanation_lookup(spark, small_dir, list_size=100_000, attributions_path=out).collect()
+    assert len(listed) > 500
+    for r in listed:
+        assert r["has_explanation"] == (r["booking_id"] in explained)
+        assert (r["top_drivers"] is not None) == r["has_explanation"]

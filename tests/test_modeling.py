@@ -65,8 +65,8 @@ def _quality(spark, small_dir, scored):
 
 @pytest.mark.parametrize(
     "job",
-    [modeling.train_cancellation_model, modeling.train_logistic_model, modeling.train_forest_model],
-    ids=["boosted_trees", "logistic", "random_forest"],
+    [modeling.train_cancellation_model, modeling.train_logistic_model, modeling.train_forest_model, modeling.train_boosted_model],
+    ids=["boosted_trees", "logistic", "random_forest", "deep_boosted_trees"],
 )
 def test_models_beat_the_majority_floor(spark, small_dir, job):
     scored = job(spark, small_dir)
@@ -106,3 +106,12 @@ def test_test_rows_do_not_change_fitted_state(spark, small_dir):
     )
     refit = prepare.fit_feature_spec(changed.filter(F.col("split") == "train"), spec.countries)
     assert refit == spec
+
+
+def test_ablation_compares_each_group_with_the_full_model(spark, small_dir):
+    rows = {r["left_out"]: r for r in modeling.feature_ablation(spark, small_dir).collect()}
+    assert rows.keys() == {"none", *modeling.ABLATION_GROUPS}
+    assert rows["none"]["delta"] == 0.0 and rows["none"]["n_features"] == 0
+    for r in rows.values():
+        assert r["delta"] == pytest.approx(r["average_precision"] - rows["none"]["average_precision"])
+    assert rows["weather"]["n_features"] == len(prepare.KEPT_WEATHER)
