@@ -3,9 +3,10 @@
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 All other numbers and address-like words are mentions that may be personal data
 in an unusual form.  A conditional random field labels the mentions of a
-document together: neighbours share potentials, and so do distant mentions with
-the same digits or address.  Loopy belief propagation carries a label to every
-repeat, so that a number found once is found wherever it stands.
+document together: neighbours share potentials, and all mentions with the same
+digits or address are tied to one shared node.  Loopy belief propagation carries
+a label over that node to every repeat, so that a number found once is found
+wherever it stands.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +27,11 @@ from cancelscope.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)  # the label of a mention that is no personal data
 FIT_DOCUMENTS = 5000
-ROUNDS = 10
+SETTLED = 1e-3  # Messages that change by less have settled.
 # Log potentials by form, and the one for repeats to share a label before any is learned.
 UNUSUAL, IMPOSSIBLE, SAME_LABEL = -4.0, -50.0, 6.0
+# What repeats of a number or address that a pattern found have on top: more than any form but an impossible one.
+KNOWN_NUMBER = 25.0
 
 _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
@@ -82,7 +86,7 @@ class Mentions(NamedTuple):
     labels: np.ndarray  # of the patterns; NONE for open mentions
     features: np.ndarray
     forms: np.ndarray
-    skips: np.ndarray  # pairs of mentions with the same digits or address
+    shared: np.ndarray  # number of the node that mentions with the same digits or address share; -1 without a repeat
 
 
 def _features(text: str) -> list[float]:
@@ -119,6 +123,13 @@ def _key(text: str) -> str:
     return text.lower().strip(".,;:()<>") if "@" in text else _digits(text)[-9:]
 
 
+def _shared_nodes(parts: list[str]) -> np.ndarray:
+    keys = [_key(p) for p in parts]
+    times = Counter(keys)
+    nodes = {key: n for n, key in enumerate(k for k, count in times.items() if count > 1)}
+    return np.array([nodes.get(key, -1) for key in keys], np.int64)
+
+
 def mentions(text: str, base: list[Span]) -> Mentions | None:
     """All mentions of a text with the patterns' labels; None if no mention is open."""
     taken, spans, last = [(start, end) for start, _, end in base], list(base), 0
@@ -135,54 +146,61 @@ def mentions(text: str, base: list[Span]) -> Mentions | None:
         return None
     spans.sort()
     parts = [text[a:b] for a, _, b in spans]
-    before: dict[str, int] = {}
-    skips = []
-    for n, part in enumerate(parts):  # each repeat is tied to the one before it
-        key = _key(part)
-        if key in before:
-            skips.append((before[key], n))
-        before[key] = n
-    return Mentions(spans, np.array([k for _, k, _ in spans]), np.array([_features(p) for p in parts]), np.array([_form(p) for p in parts]), np.array(skips, np.int64).reshape(-1, 2))
+    return Mentions(spans, np.array([k for _, k, _ in spans]), np.array([_features(p) for p in parts]), np.array([_form(p) for p in parts]), _shared_nodes(parts))
 
 
 class Field(NamedTuple):
-    """Log potentials: features by label, labels of neighbours, labels of repeats."""
+    """Log potentials: features by label, labels of neighbours, labels of a mention and its shared node."""
 
     unary: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
 
 
-def _edges(m: Mentions) -> tuple[np.ndarray, np.ndarray]:
-    order = np.arange(len(m.spans) - 1)
-    return np.stack([order, order + 1], axis=1), m.skips
+def _found_labels(m: Mentions) -> np.ndarray:
+    """For each shared node, which labels the patterns gave to its mentions."""
+    found = np.zeros((m.shared.max(initial=-1) + 1, NONE + 1), bool)
+    known = (m.shared >= 0) & (m.labels != NONE)
+    found[m.shared[known], m.labels[known]] = True
+    return found
 
 
-def most_likely_labels(m: Mentions, field: Field, rounds: int = ROUNDS) -> np.ndarray:
-    """Labels by loopy belief propagation; mentions that a pattern found keep its label."""
-    potential = m.features @ field.unary + m.forms
+def most_likely_labels(m: Mentions, field: Field) -> np.ndarray:
+    """Labels by loopy belief propagation; mentions that a pattern found keep its label.
+
+    A shared node with such a mention can only have the labels found, and its
+    repeats follow it unless their form is impossible for that label.
+    """
+    count, found = len(m.spans), _found_labels(m)
+    potential = np.concatenate([m.features @ field.unary + m.forms, np.where(found | ~found.any(axis=1, keepdims=True), 0.0, -np.inf)])
     fixed = m.labels != NONE
-    potential[fixed] = -50.0
-    potential[fixed, m.labels[fixed]] = 0.0
-    chain, skips = _edges(m)
-    ends = np.concatenate([chain, skips])
-    pair = np.concatenate([np.repeat(field.chain[None], len(chain), 0), np.repeat(field.skip[None], len(skips), 0)])
+    potential[:count][fixed] = -50.0
+    potential[np.flatnonzero(fixed), m.labels[fixed]] = 0.0
+    order, tied = np.arange(count - 1), np.flatnonzero(m.shared >= 0)
+    ends = np.concatenate([np.stack([order, order + 1], axis=1), np.stack([tied, count + m.shared[tied]], axis=1)])
+    pair = np.concatenate([np.repeat(field.chain[None], len(order), 0), field.skip + found.any(axis=1)[m.shared[tied], None, None] * KNOWN_NUMBER * np.eye(NONE + 1)])
     source, target = np.concatenate([ends[:, 0], ends[:, 1]]), np.concatenate([ends[:, 1], ends[:, 0]])
     pair = np.concatenate([pair, pair.transpose(0, 2, 1)])
     reverse = np.roll(np.arange(len(source)), len(ends))
     messages = np.zeros((len(source), NONE + 1))
-    for _ in range(rounds):
+    change, step, passed = math.inf, 0.5, 0
+    while len(ends) and change * step > SETTLED:
         belief = potential.copy()
         np.add.at(belief, target, messages)
         out = np.logaddexp.reduce((belief[source] - messages[reverse])[:, :, None] + pair, axis=1)
-        messages = 0.5 * messages + 0.5 * (out - out.max(axis=1, keepdims=True))
+        out -= out.max(axis=1, keepdims=True)
+        change = np.abs(out - messages).max()
+        messages += step * (out - messages)
+        passed += 1
+        if passed > len(potential):  # Each label has crossed the text; what still swings is damped until it rests.
+            step *= 0.9
     belief = potential.copy()
     np.add.at(belief, target, messages)
-    return np.where(fixed, m.labels, belief.argmax(axis=1))
+    return np.where(fixed, m.labels, belief[:count].argmax(axis=1))
 
 
 def _training_rows(texts: pd.Series) -> list[list[float]]:
-    """Per mention: its label, features, and how many neighbours and repeats have each label.
+    """Per mention: its label, features, and how many neighbours have each label, and that of its shared node.
 
     A mention that repeats one found by a pattern counts as personal data of
     that kind, whatever its own form.
@@ -197,16 +215,15 @@ def _training_rows(texts: pd.Series) -> list[list[float]]:
             if not base:
                 continue
             parts = [text[a:b] for a, _, b in base]
-            m = Mentions(base, np.array([k for _, k, _ in base]), np.array([_features(p) for p in parts]), np.zeros((len(base), NONE + 1)), np.zeros((0, 2), np.int64))
-        labels = m.labels.copy()
-        for pairs in (m.skips, m.skips[::-1]):
-            for a, b in pairs:
-                if labels[a] == NONE or labels[b] == NONE:
-                    labels[a] = labels[b] = min(labels[a], labels[b])
+            m = Mentions(base, np.array([k for _, k, _ in base]), np.array([_features(p) for p in parts]), np.zeros((len(base), NONE + 1)), _shared_nodes(parts))
+        labels, tied = m.labels.copy(), np.flatnonzero(m.shared >= 0)
+        found = _found_labels(m)
+        node_labels = np.where(found.any(axis=1), found.argmax(axis=1), NONE)
+        labels[tied] = np.where(labels[tied] == NONE, node_labels[m.shared[tied]], labels[tied])
         around = np.zeros((2, len(labels), NONE + 1))
-        for near, pairs in zip(around, _edges(m)):
-            np.add.at(near, (pairs[:, 0], labels[pairs[:, 1]]), 1)
-            np.add.at(near, (pairs[:, 1], labels[pairs[:, 0]]), 1)
+        np.add.at(around[0], (np.arange(len(labels) - 1), labels[1:]), 1)
+        np.add.at(around[0], (np.arange(1, len(labels)), labels[:-1]), 1)
+        around[1, tied, node_labels[m.shared[tied]]] = 1
         rows += np.column_stack([labels, m.features, *around]).tolist()
     return rows
 
