@@ -20,9 +20,11 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 SPACES = r"[\x20\x09-\x0D]+"
 CORE_SHARE = 0.75
+# The nearest three quarters of normal data in five dimensions vary less than all of it, by this factor.
+CORE_CONSISTENCY = 1.41
 STEPS = 3
-# A document is rejected beyond this Mahalanobis distance.
-MAX_DISTANCE = 8.0
+# A document is rejected beyond this Mahalanobis distance: the root of the 99.9% quantile of chi-square for five statistics.
+MAX_DISTANCE = 4.53
 MIN_GROUP = 50
 FEATURES = ("f_length", "f_word", "f_symbols", "f_lines", "f_repeats")
 
@@ -104,10 +106,10 @@ LEAST_SPREAD = (0.3, 0.05, 0.15, 0.05, 0.15)
 
 
 def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean ``m_i`` and covariance factor of each group's rows."""
+    """Mean ``m_i`` and covariance factor of each group, from its core rows."""
     means = [F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)]
     spread = [
-        (F.coalesce(F.covar_pop(FEATURES[i], FEATURES[j]), F.lit(0.0)) + F.lit(LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"v_{i}_{j}")
+        (F.lit(CORE_CONSISTENCY) * F.coalesce(F.covar_pop(FEATURES[i], FEATURES[j]), F.lit(0.0)) + F.lit(LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"v_{i}_{j}")
         for i in range(len(FEATURES))
         for j in range(i + 1)
     ]
