@@ -4,7 +4,8 @@ Documents are compared by the weighted Jaccard similarity of their five-word
 shingles, each weighing its count in the document times its inverse document
 frequency.  Improved consistent weighted sampling (Ioffe, 2010) draws samples
 that agree between two documents with exactly that probability.  Samples are
-banded; documents that share a band are compared in full.
+banded; documents that share a band are compared in full, unless they already
+share a class by way of others.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cancelscope.llm.components import connected_components
@@ -24,6 +25,9 @@ from cancelscope.sources.tables import read_table
 SIMILARITY = 0.8
 BANDS = 12
 SAMPLES_PER_BAND = 3
+# How many texts of a band are held against all others at once; four times as many in each further round.
+FIRST_HUBS = 8
+HELD_SHINGLES = 2_000_000
 # A shingle in fewer than one of a hundred documents counts as rare and has the full weight.
 COMMON_SHARE = 0.01
 COUNT_ERROR = 0.002
@@ -129,16 +133,17 @@ def _signatures(docs: DataFrame, common: np.ndarray, common_weights: np.ndarray)
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column(2))
-            lengths, keys = np.zeros(batch.num_rows + 1, np.int64), []
+            lengths, keys, sizes = np.zeros(batch.num_rows + 1, np.int64), [], np.zeros(batch.num_rows)
             for start, end in row_blocks(offsets):
                 hashes, weights, first = weighted_shingles(data, offsets[start : end + 1], common, common_weights)
                 keys.append(band_keys(hashes, weights, first).ravel().view(np.int64))
                 lengths[start + 1 : end + 1] = BANDS * (np.diff(first) > 0)
+                sizes[start:end] = np.diff(np.append(0.0, np.cumsum(weights))[first])
             bands = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))
-            yield pa.record_batch([batch.column(0), batch.column(1), bands], ["doc_id", "copy_key", "bands"])
+            yield pa.record_batch([batch.column(0), batch.column(1), bands, pa.array(sizes)], ["doc_id", "copy_key", "bands", "size"])
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.md5("text")).alias("copy_key"), "text")
-    return source.mapInArrow(sign, "doc_id long, copy_key binary, bands array<long>")
+    return source.mapInArrow(sign, "doc_id long, copy_key binary, bands array<long>, size double")
 
 
 def weighted_jaccard(left, right) -> float:
@@ -155,10 +160,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, common: np.ndarray, common_wei
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [text_buffer(batch.column(c)) for c in (2, 3)]
-            keep = np.zeros(batch.num_rows, bool)
+            ids, keep = [batch.column(c).to_numpy() for c in (0, 1)], np.zeros(batch.num_rows, bool)
+            read, held = {}, 0  # texts that many pairs of a batch share are cut into shingles once
             for row in range(batch.num_rows):
-                a, b = ([x[:2] for x in [weighted_shingles(data, offsets[row : row + 2], common, common_weights)]][0] for data, offsets in sides)
-                keep[row] = weighted_jaccard(a, b) >= similarity
+                pair = []
+                for own, (data, offsets) in zip(ids, sides):
+                    if (known := read.get(own[row])) is None:
+                        known = weighted_shingles(data, offsets[row : row + 2], common, common_weights)[:2]
+                        if held > HELD_SHINGLES:
+                            read, held = {}, 0
+                        read[own[row]], held = known, held + len(known[0])
+                    pair.append(known)
+                keep[row] = weighted_jaccard(*pair) >= similarity
             yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
 
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"{c}_text"))
@@ -166,6 +179,21 @@ def _verified(pairs: DataFrame, texts: DataFrame, common: np.ndarray, common_wei
     return both.mapInArrow(compare, "a long, b long")
 
 
+def _next_hubs(members: DataFrame, groups: DataFrame, asked: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Bands whose texts are in several classes, and up to ``most`` texts of each to hold against the others.
+
+    Texts of a band's largest class need not be asked: every pair of classes
+    has a text outside it.
+    """
+    placed = members.join(groups, "node", "left").select("band", "key", "node", "size", F.coalesce("component", "node").alias("class"))
+    classes = placed.groupBy("band", "key", "class").count().groupBy("band", "key")
+    mixed = classes.agg(F.max(F.struct("count", "class"))["class"].alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    placed = stored(placed.join(mixed.drop("classes"), ["band", "key"]), "near-duplicates")
+    rest = placed.where("class <> largest").join(asked, ["band", "key", "node"], "left_anti")
+    turn = F.row_number().over(Window.partitionBy("band", "key").orderBy(F.xxhash64("node"), "node"))
+    return placed, stored(rest.withColumn("turn", turn).where(F.col("turn") <= most).drop("turn", "largest"), "near-duplicates")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document with the class of near-duplicates that it belongs to.
 
@@ -182,10 +210,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     common, common_weights = common_shingles(docs)
     signed = stored(_signatures(docs, common, common_weights), "near-duplicates")
     worded = signed.where((F.size("bands") > 0) & F.col("doc_id").isNotNull())
-    texts = worded.groupBy("copy_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    # Within a band, each text is held against three others, so links stay linear in the group: the first, the
+    texts = worded.groupBy("copy_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("size").alias("size"))
+    # Within a band, each text is first held against three others, which join most of a group: the first, the
     # last and the most central one, which meets the most texts over all bands, as the original of edited copies does.
-    banded = stored(texts.select("node", F.posexplode("bands").alias("band", "key")), "near-duplicates")
+    banded = stored(texts.select("node", "size", F.posexplode("bands").alias("band", "key")), "near-duplicates")
     hubs = banded.groupBy("band", "key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high")
     met = stored(banded.join(hubs, ["band", "key"]), "near-duplicates")
     degrees = met.groupBy("node").agg(F.sum("n").alias("degree"))
@@ -196,9 +224,29 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # Texts move once, to their doc_id, where both ends of a pair then find them.
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(used.hint("merge"), "doc_id", "left_semi")
-    links = _verified(pairs, whole, common, common_weights, similarity)
+    whole = stored(whole, "near-duplicates")
+    links = stored(_verified(pairs, whole, common, common_weights, similarity), "near-duplicates")
     copies = worded.join(texts.select("copy_key", "node"), "copy_key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    groups = connected_components(links.union(copies), "near-duplicates")
+    links = links.union(copies)
+    groups = connected_components(links, "near-duplicates")
+    # Then texts outside a band's largest class are held against all of other classes, until no such pair is left.
+    asked = met.select("band", "key", F.explode(F.array("low", "high", "centre")).alias("node")).distinct()
+    members, most = met.select("band", "key", "node", "size"), FIRST_HUBS
+    while True:
+        placed, hubs = _next_hubs(members, groups, asked, most)
+        if not hubs.take(1):
+            break
+        one = hubs.select("band", "key", F.col("node").alias("hub"), F.col("size").alias("hub_size"), F.col("class").alias("hub_class"))
+        # Texts of too different a size can't be similar enough.
+        near = F.least("size", "hub_size") >= F.greatest("size", "hub_size") * (similarity - 1e-9)
+        fresh = placed.join(one, ["band", "key"]).where(near & (F.col("class") != F.col("hub_class")))
+        fresh = fresh.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        fresh = stored(fresh.join(pairs, ["a", "b"], "left_anti"), "near-duplicates")
+        found = stored(_verified(fresh, whole, common, common_weights, similarity), "near-duplicates")
+        if found.take(1):
+            links = links.union(found)
+            groups = connected_components(links, "near-duplicates")
+        pairs, asked, most = pairs.union(fresh), asked.union(hubs.select("band", "key", "node")), 4 * most
     out = signed.select("doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     class_id = F.coalesce("component", "doc_id")
     return out.select("doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept"))
