@@ -34,8 +34,8 @@ def _estimator(kind: str, n_train: int) -> Pipeline:
         # The chosen model: 100 rounds of shallow boosted trees.
         stages = [GBTClassifier(featuresCol="fv", labelCol="y", maxIter=100, maxDepth=5, stepSize=0.1, seed=SEED)]
     elif kind == "gbt_deep":
-        # A second boosted-trees configuration: deeper trees and a larger step.
-        stages = [GBTClassifier(featuresCol="fv", labelCol="y", maxIter=100, maxDepth=6, stepSize=0.3, seed=SEED)]
+        # A second boosted-trees configuration: deeper trees and a smaller step, which keeps them from overfitting.
+        stages = [GBTClassifier(featuresCol="fv", labelCol="y", maxIter=100, maxDepth=6, stepSize=0.05, seed=SEED)]
     elif kind == "random_forest":
         stages = [
             RandomForestClassifier(
