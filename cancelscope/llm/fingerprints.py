@@ -4,8 +4,8 @@ The lexicon holds the terms within a band of inverse document frequency: words
 of every other text say as little about a document as words of hardly any.  A
 document keeps its distinct terms of the lexicon, sorted, and hashes those
 that lie in each of several random subsets of the lexicon.  An edit changes
-only the hashes of subsets that hold one of the changed terms, so the share of
-equal hashes tells how alike two documents are.
+only the hashes of subsets that hold one of the changed terms, so equal hashes
+tell how alike two documents are.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ SEPARATORS = r"[\x00-/:-@\[-`{-\x7F]+"
 # The lexicon is a table of hashed places, one bit each, of fixed size.
 PLACES = 1 << 22
 # Subsets are drawn in chains, each a quarter of the one before, so that texts of any length have some with few terms.
-CHAINS = 12
+CHAINS = 16
 LINKS = 6
 DIGITS = 4
 
@@ -89,15 +89,24 @@ def fingerprint(text: Column, known: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of equal hashes of two fingerprints, from 0 to 1, among the subsets that either text has a term of.
+    """How alike two fingerprints are, from 0 to 1.
 
-    Two texts without any term of the lexicon are alike.
+    Each chain compares the hashes of its narrowest subset that either text
+    has a term of, or of the whole lexicon if there is none; the likeness is
+    the share of chains that find them equal.  So two texts without any term
+    of the lexicon are alike.  A null fingerprint gives null.
     """
-    part = lambda print_, n: F.substring(print_, n * DIGITS + 1, F.lit(DIGITS))
-    empty = "0" * DIGITS
-    met = F.filter(F.sequence(F.lit(0), F.lit(CHAINS * LINKS)), lambda n: (part(left, n) != empty) | (part(right, n) != empty))
-    same = let(met, lambda m: F.try_divide(F.size(F.filter(m, lambda n: part(left, n) == part(right, n))).cast("double"), F.size(m)))
-    return F.when(left.isNotNull() & right.isNotNull(), F.coalesce(same, F.lit(1.0)))
+    width = DIGITS * LINKS
+
+    def equal(number: Column) -> Column:
+        own = [F.substring(side, DIGITS + number * width + 1, F.lit(width)) for side in (left, right)]
+        # Subsets of a chain lie within each other, so the digits after the narrowest one with a term are zeros.
+        end = F.greatest(*[F.length(F.rtrim(digits, F.lit("0"))) for digits in own])
+        at = F.when(end == 0, 1).otherwise(DIGITS * (number * LINKS + F.ceil(end / DIGITS)) + 1).cast("int")
+        return let(at, lambda at: F.substring(left, at, F.lit(DIGITS)) == F.substring(right, at, F.lit(DIGITS)))
+
+    same = F.filter(F.sequence(F.lit(0), F.lit(CHAINS - 1)), equal)
+    return F.when(left.isNotNull() & right.isNotNull(), F.size(same) / F.lit(float(CHAINS)))
 
 
 def with_fingerprints(docs: DataFrame, known: Column | None = None) -> DataFrame:
