@@ -136,18 +136,21 @@ def optimal_threshold(sweep_with_position: DataFrame, max_walk: float = 2.0) ->
 
 def walk_risk_by_hotel_day(responses: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Walk risk among accepters per hotel and arrival date, unrounded."""
+    return _walk_risk(responses, ["hotel", "arrival_date"], threshold)
+
+
+def _walk_risk(responses: DataFrame, keys: list[str], threshold: float) -> DataFrame:
     accepted = (F.col("cancel_prob") >= F.lit(threshold)) & (F.col("decision") == F.lit(ACCEPT))
     s = F.lit(1.0) - F.lit(0.5) * F.col("cancel_prob")
     return (
-        responses.groupBy("hotel", "arrival_date")
+        responses.groupBy(*keys)
         .agg(
             F.count_if(accepted).alias("n_accepted"),
             F.sum(F.when(accepted, s)).alias("_e"),
             F.sum(F.when(accepted, s * (F.lit(1.0) - s))).alias("_v"),
         )
         .select(
-            "hotel",
-            "arrival_date",
+            *keys,
             "n_accepted",
             F.coalesce(F.col("_e"), F.lit(0.0)).alias("expected_arrivals"),
             _walk(F.lit(0.05)).alias("walk_rate_pct"),
@@ -155,6 +158,18 @@ def walk_risk_by_hotel_day(responses: DataFrame, threshold: float = 0.6) -> Data
     )
 
 
+def walk_risk_by_hotel_week(responses: DataFrame, ingested: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """Walk risk among the pooled accepters of each hotel and arrival week, unrounded."""
+    weeks = ingested.select("booking_id", "arrival_date_year", "arrival_date_week_number")
+    return _walk_risk(responses.join(weeks, "booking_id"), ["hotel", "arrival_date_year", "arrival_date_week_number"], threshold)
+
+
+def with_recommended(sweep: DataFrame, max_walk: float = 2.0) -> DataFrame:
+    """The sweep with ``recommended``, true for the row that ``optimal_threshold`` picks, ties to the lowest threshold."""
+    best = F.min(F.when(F.col("walk_rate_pct") <= F.lit(max_walk), F.struct((-F.col("revpar_uplift_pct")).alias("loss"), F.col("threshold").alias("t")))).over(Window.partitionBy())
+    return sweep.withColumn("recommended", F.coalesce(best["t"] == F.col("threshold"), F.lit(False)))
+
+
 def _mix(rows: DataFrame, keys: list[Column]) -> DataFrame:
     d = F.col("decision")
     return rows.groupBy(*keys).agg(
@@ -373,6 +388,20 @@ agg AS (
 SELECT hotel, arrival_date, n_accepted, coalesce(e, 0.0) AS expected_arrivals, {_WALK_SQL} AS walk_rate_pct FROM agg
 """
 
+WALK_RISK_BY_HOTEL_WEEK_SQL = f"""
+WITH {RESPONSES_CTE},
+accepted AS (
+  SELECT r.*, b.arrival_date_year, b.arrival_date_week_number, r.cancel_prob >= 0.6 AND r.decision = 'ACCEPT_FLEXI' AS yes
+  FROM responses r JOIN ingested b ON r.booking_id = b.booking_id
+),
+agg AS (
+  SELECT hotel, arrival_date_year, arrival_date_week_number, 0.05 AS buffer, count(*) FILTER (WHERE yes) AS n_accepted,
+         sum(1 - 0.5 * cancel_prob) FILTER (WHERE yes) AS e, sum((1 - 0.5 * cancel_prob) * (0.5 * cancel_prob)) FILTER (WHERE yes) AS v
+  FROM accepted GROUP BY ALL
+)
+SELECT hotel, arrival_date_year, arrival_date_week_number, n_accepted, coalesce(e, 0.0) AS expected_arrivals, {_WALK_SQL} AS walk_rate_pct FROM agg
+"""
+
 _MIX_SQL = """count(*) AS n,
        avg(CASE WHEN decision = 'ACCEPT_FLEXI' THEN 1.0 ELSE 0.0 END) AS accept_share,
        avg(CASE WHEN decision = 'DECLINE_FLEXI' THEN 1.0 ELSE 0.0 END) AS decline_share,

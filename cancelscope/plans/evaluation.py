@@ -33,6 +33,10 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.model_leaderboard(evaluation_rows(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.score_calibration(evaluation_rows(spark, data_dir))
+
+
 def metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_by_month(evaluation_rows(spark, data_dir))
 

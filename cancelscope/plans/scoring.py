@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cancelscope.operators import ingest, risk, scores
+from cancelscope.operators import ingest, occupancy, risk, scores
+from cancelscope.sources import score_table
 from cancelscope.sources.sinks import write_jsonl, write_parquet, write_report
 from cancelscope.sources.storage import job_dir
 from cancelscope.sources.tables import read_table
@@ -84,3 +86,28 @@ def weekly_meal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_outlook(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return risk.arrival_outlook(scored(spark, data_dir), **params)
+
+
+def occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.occupancy_forecast(ingest.ingest_bookings(bookings(spark, data_dir)), read_table(spark, data_dir, "risk_scores"))
+
+
+def overbooking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.overbooking_backtest(ingest.ingest_bookings(bookings(spark, data_dir)), read_table(spark, data_dir, "risk_scores"))
+
+
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.booking_pace(ingest.ingest_bookings(bookings(spark, data_dir)))
+
+
+def compact_score_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Compact a score table and return it as read afterwards.
+
+    Without ``table``, the stored scores of ``data_dir`` make one first, with a run per night.
+    """
+    if table is None:
+        table = f"{job_dir(spark, 'compact_score_history')}/scores"
+        nights = read_table(spark, data_dir, "risk_scores").withColumn("run_id", F.date_format("scored_at", "yyyyMMdd"))
+        score_table.append_runs(nights.repartition("run_id"), table)
+    score_table.compact(spark, table)
+    return score_table.read_scores(spark, table)

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 # Text formats keep full microsecond precision so a stored table reads back unchanged.
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _TS_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_TEXT_OPTIONS = {"timestampFormat": _TS_FORMAT, "timestampNTZFormat": _TS_NTZ_FORMAT}
+# Written in UTC, an instant needs no odd offset of a time zone's early years.
+_TEXT_OPTIONS = {"timestampFormat": _TS_FORMAT, "timestampNTZFormat": _TS_NTZ_FORMAT, "timeZone": "UTC"}
 
 
 def write_parquet(
