@@ -11,6 +11,8 @@ whatever the partitioning of the source files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelscope.operators.prepare import FeatureSpec
+from cancelscope.sources.sinks import write_report
 
 SEED = 42
 MODEL_KINDS = ("boosted_trees", "gbt_deep", "random_forest", "logistic")
@@ -104,6 +107,8 @@ def score(model: PipelineModel, encoded: DataFrame) -> DataFrame:
 def save(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, path: str) -> None:
     model.write().overwrite().save(f"{path}/classifier")
     spark.createDataFrame([(spec.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/spec")
+    # Every fit has its own id, by which stored results can tell whether they belong to it.
+    write_report(spark, {"id": uuid.uuid4().hex}, f"{path}/fit")
 
 
 def load(spark: SparkSession, path: str) -> tuple[PipelineModel, FeatureSpec]:

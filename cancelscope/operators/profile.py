@@ -15,6 +15,7 @@ from cancelscope.functions.dates import is_train
 from cancelscope.functions.numeric import safe_ratio
 from cancelscope.operators.common import global_rank, top_k, top_k_per_group, unpivot_columns
 from cancelscope.operators.ingest import INGESTED_BOOKINGS_CTE
+from cancelscope.sources.storage import stored
 from cancelscope.schemas import BOOKING_FIELDS
 
 _TYPE_NAMES = {
@@ -65,10 +66,12 @@ def column_profile(bookings: DataFrame, top_n: int = 3) -> DataFrame:
         [(i + 1, c, _type_name(bookings.schema[c].dataType)) for i, c in enumerate(columns)],
         "position int, column_name string, data_type string",
     )
-    counts = (
+    # Both aggregates below read the stored counts, so the table is unpivoted once.
+    counts = stored(
         unpivot_columns(bookings, columns, "column_name", "value")
         .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n")),
+        "column_profile",
     )
     stats = counts.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),

@@ -5,21 +5,27 @@ from __future__ import annotations
 import datetime
 import hashlib
 import os
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cancelscope.functions.dates import is_train
 from cancelscope.operators import explain, ingest, metrics, models, prepare, scores
 from cancelscope.operators.prepare import FeatureSpec
-from cancelscope.plans.enrichment import enriched
+from cancelscope.plans.enrichment import enriched, pre_arrival_weather, stay_weather
+from cancelscope.schemas import KEPT_WEATHER
 from cancelscope.sources.sinks import is_missing_path, read_report, write_parquet, write_report
-from cancelscope.sources.storage import job_dir, store_dir
+from cancelscope.sources.storage import job_dir, store_dir, stored
 from cancelscope.sources.tables import read_table
+from cancelscope.sources.versions import current_version, new_version, publish
 
 CHOSEN_KIND = "boosted_trees"
+# How many models are fitted side by side in experiments.
+FITS_AT_ONCE = 5
 
 
 def _countries(spark: SparkSession, data_dir: str) -> list[str]:
@@ -96,6 +102,7 @@ def stored_model(spark: SparkSession, data_dir: str, kind: str = CHOSEN_KIND) ->
     path = model_path(spark, data_dir, kind)
     try:
         model, spec = models.load(spark, path)
+        read_report(spark, f"{path}/fit")  # written last, so the model is complete
     except AnalysisException as err:
         if not is_missing_path(err):
             raise
@@ -192,74 +199,139 @@ ABLATION_GROUPS = {
 }
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, kind: str = "logistic") -> DataFrame:
-    """Test average precision with each feature group left out and the model refitted.
+def _precisions(encoded: DataFrame, variants: dict[str, Column], kind: str = CHOSEN_KIND) -> dict[str, Row]:
+    """Test average precision of one fit per named feature array, with equal settings and seed.
 
-    Leaving a group out sets its features to 0 in every row, which removes
-    them from tree splits and from the fitted linear weights alike.
+    ``encoded`` should be stored, since every fit reads it.  A few fits run side by side.
     """
-    prep, spec = feature_spec(spark, data_dir)
-    encoded = prepare.encode_features(prep, spec).cache()
-    names = spec.feature_names
-    labels = encoded.select("booking_id", "label")
-
-    def test_ap(frame: DataFrame) -> float | None:
-        model = models.fit(frame, kind)
-        scored = models.score(model, frame.filter(F.col("split") == "test"))
-        rows = scored.join(labels, "booking_id").select(
+
+    def measure(features: Column) -> Row:
+        frame = encoded.select("booking_id", "split", "label", features.alias("features"))
+        scored = models.score(models.fit(frame, kind), frame.filter(F.col("split") == "test"))
+        rows = scored.join(encoded.select("booking_id", "label"), "booking_id").select(
             F.lit("m").alias("model_name"), F.col("cancel_prob").alias("score"), "label"
         )
-        return metrics.average_precision(rows, ["model_name"]).first()["average_precision"]
-
-    results = [("none", 0, test_ap(encoded))]
-    for group, columns in ABLATION_GROUPS.items():
-        idx = [i for i, n in enumerate(names) if n.split("=")[0] in columns]
-        mask = F.array(*[F.lit(0.0 if i in idx else 1.0) for i in range(len(names))])
-        dropped = encoded.withColumn("features", F.zip_with("features", mask, lambda v, m: v * m))
-        results.append((group, len(idx), test_ap(dropped)))
-    encoded.unpersist()
-    full = results[0][2]
+        return metrics.average_precision(rows, ["model_name"]).first()
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return dict(zip(variants, pool.map(inheritable_thread_target(measure), variants.values())))
+
+
+def feature_ablation(spark: SparkSession, data_dir: str, kind: str = CHOSEN_KIND) -> DataFrame:
+    """Test average precision with each feature group left out and the chosen model refitted.
+
+    Leaving a group out sets its features to 0 in every row, which removes
+    them from tree splits and from the fitted linear weights alike.
+    """
+    encoded, spec = _stored_features(spark, data_dir, job_dir(spark, "feature_ablation"))
+    left_out = {group: [i for i, n in enumerate(spec.feature_names) if n.split("=")[0] in columns] for group, columns in ABLATION_GROUPS.items()}
+    variants = {"none": F.col("features")}
+    for group, places in left_out.items():
+        mask = F.array(*[F.lit(0.0 if i in places else 1.0) for i in range(len(spec.feature_names))])
+        variants[group] = F.zip_with("features", mask, lambda v, m: v * m)
+    found = {group: row["average_precision"] for group, row in _precisions(encoded, variants, kind).items()}
+    full = found["none"]
     return spark.createDataFrame(
-        [(g, n, ap, full, None if ap is None or full is None else ap - full) for g, n, ap in results],
+        [(g, len(left_out.get(g, [])), ap, full, None if ap is None or full is None else ap - full) for g, ap in found.items()],
         "left_out string, n_features int, average_precision double, full_average_precision double, delta double",
     )
 
 
+def weather_window_experiment(spark: SparkSession, data_dir: str, n_days: int = 7) -> DataFrame:
+    """Does weather over the stay, or before arrival, predict cancellations better than that of the arrival day?
+
+    The chosen model is fitted once per window on one stored table that holds
+    every window's features; only these differ between the fits.
+    """
+    prep, spec = feature_spec(spark, data_dir)
+    encoded = prepare.encode_features(prep, spec)
+    windows = {"stay": stay_weather(spark, data_dir), "pre_arrival": pre_arrival_weather(spark, data_dir, n_days)}
+    for name, table in windows.items():
+        values = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in table.columns if c != "booking_id"])
+        encoded = encoded.join(table.select("booking_id", values.alias(name)), "booking_id", "left")
+    encoded = stored(encoded, "weather_window_experiment")
+    first = prepare.NUMERIC_FEATURES.index(KEPT_WEATHER[0]) + 1
+    after = F.slice("features", first + len(KEPT_WEATHER), len(spec.feature_names))
+    found = _precisions(encoded, {"arrival_day": F.col("features"), **{name: F.concat(F.slice("features", 1, first - 1), name, after) for name in windows}})
+    base = found["arrival_day"]["average_precision"]
+    rows = [(name, r["n"], r["positives"], r["average_precision"], None if base is None else r["average_precision"] - base) for name, r in found.items() if r]
+    return spark.createDataFrame(rows, "weather_window string, n_test long, positives long, average_precision double, delta double")
+
+
+def _contents(table: DataFrame) -> str:
+    """A short text that changes with any value of any row, whatever the order and files of the rows."""
+    values = [*table.columns, *[F.col(c).isNull() for c in table.columns]]
+    row = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*values).cast("decimal(38,0)")), F.bit_xor(F.xxhash64(F.lit(1), *values))).first()
+    return "/".join(map(str, row))
+
+
+def _explained_state(spark: SparkSession, data_dir: str, model: str) -> dict:
+    """What a run of explanations depends on: the fit of the model and the contents of the tables."""
+    tables = {name: _contents(read_table(spark, data_dir, name)) for name in ("hotel_bookings", "daily_weather")}
+    return {"fit": read_report(spark, f"{model}/fit")["id"], **tables}
+
+
+def _last_explained(spark: SparkSession, model: str) -> dict | None:
+    """The report of the last complete run of explanations for a model's folder."""
+    version = current_version(spark, f"{model}/explained")
+    return read_report(spark, f"{version}/run") if version else None
+
+
 def explain_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the attribution table for every prepared booking and return it.
 
-    The report jobs below read the table of the last run, so attributions are
-    computed once.  Run this job again when bookings or the model have changed.
+    Bookings whose features are those of the last run with the same fitted
+    model keep their stored attributions; only the others are worked out.
     """
     out = out_dir or job_dir(spark, "explain_bookings")
     _, spec, model = stored_model(spark, data_dir)
-    encoded = prepare.encode_features(prepared(spark, data_dir, spec.countries), spec)
+    state, last = _explained_state(spark, data_dir, model), _last_explained(spark, model)
+    encode = lambda rows: prepare.encode_features(rows, spec)
+    rows = prepared(spark, data_dir, spec.countries)
     ensemble = explain.load_ensemble(spark, model, len(spec.feature_names))
-    attributions = write_parquet(explain.explain(encoded, ensemble), f"{out}/attributions")
+    if last and last["state"]["fit"] == state["fit"]:
+        before = spark.read.schema(explain.ATTRIBUTION_SCHEMA).parquet(f"{last['path']}/attributions")
+        now = encode(rows).select("booking_id", F.col("features").alias("_now"))
+        kept = stored(before.join(now, "booking_id").where(F.col("features") == F.col("_now")).drop("_now"), "explain_bookings")
+        rows = rows.join(kept.select("booking_id"), "booking_id", "left_anti")
+        table = kept.unionByName(explain.explain(encode(explain.spread(rows)), ensemble))
+    else:
+        table = explain.explain(encode(explain.spread(rows)), ensemble)
+    attributions = write_parquet(table, f"{out}/attributions")
     write_report(spark, {"features": spec.feature_names}, f"{out}/feature_names")
-    write_report(spark, {"path": out}, f"{model}/last_explained")
+    version = new_version(f"{model}/explained")
+    write_report(spark, {"path": out, "state": state}, f"{version}/run")
+    publish(spark, version)
     return attributions
 
 
 def attribution_table(spark: SparkSession, data_dir: str, attributions_path: str | None = None) -> tuple[DataFrame, list[str]]:
-    """Stored attributions and the names of their features.
+    """Attributions of the current bookings by the current model, and the names of their features.
 
-    Reads the folder ``attributions_path`` that ``explain_bookings`` wrote, by
-    default that of its last run.  Without such a run, the bookings are explained first.
+    The last run of ``explain_bookings`` is read if it belongs to this model and
+    these tables; otherwise the bookings are explained first.  With
+    ``attributions_path``, the run stored in that folder is read as it is.
     """
-    last = f"{model_path(spark, data_dir)}/last_explained"
-    try:
-        path = attributions_path or read_report(spark, last)["path"]
-        names = read_report(spark, f"{path}/feature_names")["features"]
-    except AnalysisException as err:
-        if attributions_path is not None or not is_missing_path(err):
-            raise
-        explain_bookings(spark, data_dir)
-        path = read_report(spark, last)["path"]
-        names = read_report(spark, f"{path}/feature_names")["features"]
+    path = attributions_path
+    if path is None:
+        _, _, model = stored_model(spark, data_dir)
+        last = _last_explained(spark, model)
+        if last is None or last["state"] != _explained_state(spark, data_dir, model):
+            explain_bookings(spark, data_dir)
+            last = _last_explained(spark, model)
+        path = last["path"]
+    names = read_report(spark, f"{path}/feature_names")["features"]
     return spark.read.schema(explain.ATTRIBUTION_SCHEMA).parquet(f"{path}/attributions"), names
 
 
+def refresh_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored attributions up to date and return each booking's score with the sum of its contributions."""
+    attr, _ = attribution_table(spark, data_dir)
+    total = F.aggregate("contributions", F.lit(0.0), lambda acc, v: acc + v)
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("raw_score")))
+    return attr.select("booking_id", "base_value", total.alias("contribution_sum"), "raw_score", probability.alias("cancel_prob"))
+
+
 def top_drivers(spark: SparkSession, data_dir: str, k: int = 5, attributions_path: str | None = None) -> DataFrame:
     attr, names = attribution_table(spark, data_dir, attributions_path)
     return explain.top_drivers(attr, names, k)

@@ -145,11 +145,15 @@ LEAKAGE_COLUMNS = [
     "reservation_status_date",
 ]
 
+# Exported CSV files as lines of text; line 1 of a file is its header.
+BOOKING_EXPORT = _struct([("line_id", _L), ("file_name", _S), ("line_no", _I), ("line", _S)])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "hotel_bookings": HOTEL_BOOKINGS,
     "risk_scores": RISK_SCORES,
     "guest_replies": GUEST_REPLIES,
     "booking_requests": BOOKING_REQUESTS,
+    "booking_export": BOOKING_EXPORT,
     "daily_weather": DAILY_WEATHER,
     "hourly_weather": HOURLY_WEATHER,
 }

@@ -7,6 +7,8 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cancelscope.operators import explain, prepare
@@ -195,3 +197,68 @@ def test_every_listed_booking_with_a_stored_row_is_explained(spark, small_dir, t
     for r in listed:
         assert r["has_explanation"] == (r["booking_id"] in explained)
         assert (r["top_drivers"] is not None) == r["has_explanation"]
+
+
+@pytest.fixture
+def own_tables(small_dir, tmp_path):
+    """A copy of the tables that explanations depend on, with a function to replace the bookings."""
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("hotel_bookings", "daily_weather"):
+        pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet"), folder / f"{name}.parquet")
+
+    def change(edit) -> None:
+        path = folder / "hotel_bookings.parquet"
+        pq.write_table(pa.Table.from_pylist(edit(pq.read_table(path).to_pylist()), pq.read_schema(path)), path)
+
+    return str(folder), change
+
+
+def _alike(left: dict, right: dict) -> bool:
+    ids = sorted(left)
+    return ids == sorted(right) and np.allclose([left[i] for i in ids], [right[i] for i in ids], rtol=0, atol=1e-9)
+
+
+def _explained_anew(spark, data_dir) -> dict:
+    """Attributions worked out for every booking, without any stored ones."""
+    _, spec, path = modeling.stored_model(spark, data_dir)
+    encoded = prepare.encode_features(modeling.prepared(spark, data_dir, spec.countries), spec)
+    rows = explain.explain(encoded, explain.load_ensemble(spark, path, len(spec.feature_names))).collect()
+    return {r.booking_id: (r.base_value, sum(r.contributions), r.raw_score) for r in rows}
+
+
+def test_reports_follow_changed_bookings_and_retrained_models(spark, own_tables, monkeypatch):
+    data_dir, change = own_tables
+    read = lambda: {r.booking_id: (r.base_value, r.contribution_sum, r.raw_score) for r in modeling.refresh_explanations(spark, data_dir).collect()}
+    first = read()
+    assert _alike(first, _explained_anew(spark, data_dir))
+    for base, contributions, raw in first.values():
+        assert base + contributions == pytest.approx(raw, abs=1e-6)
+
+    worked_out, original = [], explain.explain
+    monkeypatch.setattr(explain, "explain", lambda rows, *a, **k: worked_out.append(rows.count()) or original(rows, *a, **k))
+    assert _alike(read(), first) and not worked_out
+    # One booking is added, one changed and one removed.
+    change(lambda rows: [rows[0] | {"booking_id": 10**12}, rows[1] | {"lead_time": rows[1]["lead_time"] + 300}, rows[0], *rows[3:]])
+    second = read()
+    assert worked_out == [2]
+    monkeypatch.setattr(explain, "explain", original)
+    assert _alike(second, _explained_anew(spark, data_dir))
+    assert (10**12 in second, len(second)) == (True, len(first))
+    drivers = {r.booking_id for r in modeling.top_drivers(spark, data_dir).select("booking_id").distinct().collect()}
+    assert sorted(drivers) == sorted(second)
+
+    change(lambda rows: [r | {"is_canceled": int(r["lead_time"] > 60)} for r in rows])
+    modeling.train_cancellation_model(spark, data_dir)
+    third = read()
+    assert _alike(third, _explained_anew(spark, data_dir)) and not _alike(third, second)
+
+
+def test_paths_with_more_than_eight_features():
+    """One leaf behind ten splits on ten features, all of them passed only by the first row."""
+    path = [(f, 0.5, True, 0.5) for f in range(10)]
+    ensemble = explain.TreeEnsemble(n_features=10, base_value=1 / 2**10, groups=explain._group_leaves([(1.0, path)], 10))
+    phi, raw = explain.attributions(ensemble, np.array([np.zeros(10), np.r_[np.zeros(9), 1.0]]))
+    assert raw == pytest.approx([1.0, 0.0])
+    assert phi[0] == pytest.approx(np.full(10, (1 - 1 / 2**10) / 10))
+    assert phi.sum(axis=1) + ensemble.base_value == pytest.approx(raw)

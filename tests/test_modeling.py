@@ -115,3 +115,23 @@ def test_ablation_compares_each_group_with_the_full_model(spark, small_dir):
     for r in rows.values():
         assert r["delta"] == pytest.approx(r["average_precision"] - rows["none"]["average_precision"])
     assert rows["weather"]["n_features"] == len(prepare.KEPT_WEATHER)
+
+
+def test_weather_windows_share_all_but_their_weather(spark, small_dir):
+    rows = {r["weather_window"]: r for r in modeling.weather_window_experiment(spark, small_dir).collect()}
+    assert rows.keys() == {"arrival_day", "stay", "pre_arrival"}
+    assert len({(r["n_test"], r["positives"]) for r in rows.values()}) == 1
+    for r in rows.values():
+        assert r["average_precision"] >= r["positives"] / r["n_test"] + 0.10
+        assert r["delta"] == r["average_precision"] - rows["arrival_day"]["average_precision"]
+
+
+@pytest.mark.parametrize("kind", ["boosted_trees", "random_forest"])
+def test_partitioning_does_not_change_a_fit(spark, small_dir, kind):
+    prep, spec = modeling.feature_spec(spark, small_dir)
+    encoded = prepare.encode_features(prep, spec)
+    scores = []
+    for parts in (3, 11):
+        model = models.fit(encoded.repartition(parts, "label", "booking_id"), kind)
+        scores.append(sorted(map(tuple, models.score(model, encoded).select("booking_id", "cancel_prob").collect())))
+    assert scores[0] == scores[1]
