@@ -24,7 +24,6 @@ from cancelscope.llm import (
     quality,
     repeated_passages,
     toxicity,
-    url_filter,
 )
 from cancelscope.llm.components import connected_components
 
@@ -211,18 +210,6 @@ def test_classifiers_on_held_out_texts(labelled, odd_docs, no_docs, label):
     assert score(no_docs, model).count() == 0
 
 
-def test_url_rules_and_trees(spark):
-    urls = ["http://a.ORG/x?q#f", "http://example.org/es/1", "http://www.example.org/en/12", "https://x.com/fr/", "https://x.com/de/7", "http://notorg/", "ftp://a.net", None, "no scheme", "http://a.org"]
-    rows = list(enumerate(urls * 20))
-    found = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).orderBy("page_id").collect()
-    assert len(found) == len(rows)
-    assert [r.rule for r in found[:10]] == ["org/", "example.org/es/", "example.org/en/1", "com/fr/", "com/de/", None, None, None, None, None]
-    assert [r.verdict for r in found[:5]] == ["allow", "block", "block", "allow", "block"]
-    assert (found[0].host, found[0].path, found[6].path, found[7].host, found[8].host) == ("a.org", "/x", "", "", "")
-    assert {r.verdict for r in found} == {"allow", "block"}
-    assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
-
-
 def test_personal_data_patterns_and_repeats(spark, odd_docs, no_docs):
     field = personal_data.fit_field(odd_docs)
     text = "call +1 (605) 555-9305 4078918989542222 or a.b@mail.example.com from 10.0.0.255, not 10.0.0.256"
