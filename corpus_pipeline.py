@@ -16,30 +16,36 @@ from cancelscope.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier does not reject."""
-    labels = read_table(spark, sf_dir, "labels")
-    model = toxicity.fit_toxicity(fitting_sample(docs, labels, "toxic", toxicity.FIT_DOCUMENTS))
+    """Documents that the toxicity classifier does not reject; all of them if no labelled one is toxic.
+
+    Null and empty texts are scored like any other, and equal texts are kept
+    or rejected together.
+    """
+    examples = fitting_sample(docs, read_table(spark, sf_dir, "labels"), "toxic", toxicity.FIT_DOCUMENTS)
+    if not examples.where("label = 1").take(1):
+        return docs
+    model = toxicity.fit_toxicity(examples)
     return toxicity.with_toxicity(docs, model, "_toxic").where(F.col("_toxic") < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; null and blank texts are like no other and stay."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind and ``n_chars`` brought up to date."""
+    """All documents, with personal data replaced by its kind and ``n_chars`` brought up to date; null texts stay null."""
     masked = personal_data.mask_personal_data(docs, personal_data.fit_field(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as their source's target weight asks for."""
+    """Documents as often as their source's target weight asks for; those without a word once, if their source is taken about once or more."""
     return mixing.mix_documents(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as SentencePiece ids."""
+    """Documents as SentencePiece ids; a null or empty text has none."""
     return pieces.encode_texts(docs, pieces.default_model()).select("doc_id", "lang", "source", "piece_ids", "decodes")
 
 
