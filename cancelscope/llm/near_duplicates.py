@@ -4,8 +4,9 @@ Documents are compared by the weighted Jaccard similarity of their five-word
 shingles, each weighing its count in the document times its inverse document
 frequency.  Improved consistent weighted sampling (Ioffe, 2010) draws samples
 that agree between two documents with exactly that probability.  Samples are
-banded; documents that share a band are compared in full, unless they already
-share a class by way of others.
+banded, and documents that share a band are compared in full: first with a few
+of the band, which joins most groups, then in blocks wherever a band still holds
+several classes.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelscope.llm.components import connected_components
@@ -25,13 +26,15 @@ from cancelscope.sources.tables import read_table
 SIMILARITY = 0.8
 BANDS = 12
 SAMPLES_PER_BAND = 3
-# How many texts of a band are held against all others at once; four times as many in each further round.
-FIRST_HUBS = 8
 HELD_SHINGLES = 2_000_000
+# Summed weight of the texts that are compared as one block, about 400,000 shingles.
+BLOCK_WEIGHT = 2_000_000.0
 # A shingle in fewer than one of a hundred documents counts as rare and has the full weight.
 COMMON_SHARE = 0.01
-COUNT_ERROR = 0.002
 RARE_WEIGHT = 1.0 - np.log(COMMON_SHARE)
+# Documents are counted per hashed place of a shingle, in a table of fixed size that is added up in parts.
+PLACES = 1 << 18
+PARTS = 16
 
 _rng = np.random.default_rng(40)
 _DRAWS = 1 << 16
@@ -50,64 +53,65 @@ def _ranks(weight, draw: np.ndarray) -> np.ndarray:
 _RARE_RANKS = _ranks(RARE_WEIGHT, np.arange(_DRAWS))
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in at least one of a hundred documents, sorted, and their weights.
+def _distinct(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where each distinct (row, shingle) pair starts; both arrays are sorted by it."""
+    fresh = np.ones(len(hashes), bool)
+    fresh[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
+    return np.flatnonzero(fresh)
+
+
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(65 - PLACES.bit_length())).astype(np.int64)
 
-    Lossy counting over all documents: each Arrow batch reports the shingles
-    in more than 0.2% of its rows (and at least 4), so a count is short by at
-    most that share.  There are at most 125 times as many common shingles as
-    an average document has, whatever the number of documents.
+
+def shingle_weights(docs: DataFrame) -> np.ndarray:
+    """The inverse document frequency of each place, from counts over all documents.
+
+    Shingles that share a place share its count, which adds an average
+    document's shingles over 262,144 to each frequency, whatever the number of
+    documents.  The counts are exact sums, so they don't depend on how rows are
+    dealt.
     """
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(PLACES, np.int64)
         for batch in batches:
             data, offsets = text_buffer(batch.column(0))
-            found = []
             for start, end in row_blocks(offsets):
                 hashes, first = shingle_hashes(data, offsets[start : end + 1])
-                rows = np.repeat(np.arange(end - start, dtype=np.uint64), np.diff(first))
-                order = np.lexsort((rows, hashes))
-                hashes, rows = hashes[order], rows[order]
-                fresh = np.ones(len(hashes), bool)
-                fresh[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
-                found.append(hashes[fresh])
-            every = np.concatenate(found) if found else np.zeros(0, np.uint64)
-            every.sort()
-            starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else np.zeros(0, np.int64)
-            counts = np.diff(np.append(starts, len(every)))
-            often = counts >= max(4, int(np.ceil(COUNT_ERROR * batch.num_rows)))
-            yield pa.record_batch([pa.array(every[starts[often]].view(np.int64)), pa.array(counts[often])], ["shingle", "docs"])
+                rows = np.repeat(np.arange(end - start), np.diff(first))
+                order = np.lexsort((hashes, rows))
+                hashes = hashes[order]
+                table += np.bincount(_places(hashes[_distinct(hashes, rows)]), minlength=PLACES)
+        parts = [part.tobytes() for part in table.astype(np.uint32).reshape(PARTS, -1)]
+        yield pa.record_batch([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
+        for part, counts in sums.items():
+            often = np.flatnonzero(counts >= COMMON_SHARE * total)
+            yield pa.record_batch([pa.array(often + part * (PLACES // PARTS)), pa.array(counts[often])], ["place", "docs"])
 
     total = docs.count()
-    rows = (
-        docs.select("text").mapInArrow(report, "shingle long, docs long")
-        .groupBy("shingle").agg(F.sum("docs").alias("docs"))
-        .where(F.col("docs") >= F.lit((COMMON_SHARE - COUNT_ERROR) * total))
-        .toPandas()
-    )
-    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(shingles)
-    share = np.maximum(rows["docs"].to_numpy(np.float64) / max(total, 1), COMMON_SHARE)
-    return shingles[order], (1.0 - np.log(share))[order]
-
-
-def weighted_shingles(data: np.ndarray, offsets: np.ndarray, common: np.ndarray, common_weights: np.ndarray):
+    rows = docs.select("text").mapInArrow(count, "part int, counts binary").repartition(PARTS, "part").mapInArrow(add, "place long, docs long").toPandas()
+    weights = np.full(PLACES, RARE_WEIGHT)
+    weights[rows["place"].to_numpy(np.int64)] = 1.0 - np.log(np.minimum(rows["docs"].to_numpy(np.float64) / max(total, 1), 1.0))
+    return weights
+
+
+def weighted_shingles(data: np.ndarray, offsets: np.ndarray, idf: np.ndarray):
     """Distinct shingles of each row with their TF-IDF weights, and each row's first index."""
     hashes, first = shingle_hashes(data, offsets)
     rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
     order = np.lexsort((hashes, rows))
     hashes = hashes[order]
-    fresh = np.ones(len(hashes), bool)
-    fresh[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
-    starts = np.flatnonzero(fresh)
+    starts = _distinct(hashes, rows)
     counts = np.diff(np.append(starts, len(hashes)))
     hashes, rows = hashes[starts], rows[starts]
-    weights = np.full(len(hashes), RARE_WEIGHT)
-    if len(common):
-        place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-        known = common[place] == hashes
-        weights[known] = common_weights[place[known]]
-    return hashes, weights * counts, np.searchsorted(rows, np.arange(len(first)))
+    return hashes, idf[_places(hashes)] * counts, np.searchsorted(rows, np.arange(len(first)))
 
 
 def band_keys(hashes: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -129,13 +133,13 @@ def band_keys(hashes: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.
     return keys
 
 
-def _signatures(docs: DataFrame, common: np.ndarray, common_weights: np.ndarray) -> DataFrame:
+def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column(2))
             lengths, keys, sizes = np.zeros(batch.num_rows + 1, np.int64), [], np.zeros(batch.num_rows)
             for start, end in row_blocks(offsets):
-                hashes, weights, first = weighted_shingles(data, offsets[start : end + 1], common, common_weights)
+                hashes, weights, first = weighted_shingles(data, offsets[start : end + 1], idf)
                 keys.append(band_keys(hashes, weights, first).ravel().view(np.int64))
                 lengths[start + 1 : end + 1] = BANDS * (np.diff(first) > 0)
                 sizes[start:end] = np.diff(np.append(0.0, np.cumsum(weights))[first])
@@ -154,7 +158,7 @@ def weighted_jaccard(left, right) -> float:
     return float(shared / total) if total else 0.0
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, common: np.ndarray, common_weights: np.ndarray, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +170,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, common: np.ndarray, common_wei
                 pair = []
                 for own, (data, offsets) in zip(ids, sides):
                     if (known := read.get(own[row])) is None:
-                        known = weighted_shingles(data, offsets[row : row + 2], common, common_weights)[:2]
+                        known = weighted_shingles(data, offsets[row : row + 2], idf)[:2]
                         if held > HELD_SHINGLES:
                             read, held = {}, 0
                         read[own[row]], held = known, held + len(known[0])
@@ -179,19 +183,66 @@ def _verified(pairs: DataFrame, texts: DataFrame, common: np.ndarray, common_wei
     return both.mapInArrow(compare, "a long, b long")
 
 
-def _next_hubs(members: DataFrame, groups: DataFrame, asked: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """Bands whose texts are in several classes, and up to ``most`` texts of each to hold against the others.
+def alike_pairs(texts: pa.Array, idf: np.ndarray, classes: np.ndarray, blocks: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of rows that are similar enough and join different classes, as few as the joins need.
 
-    Texts of a band's largest class need not be asked: every pair of classes
-    has a text outside it.
+    Rows of different blocks are compared, or all rows if there is one block.
+    Each row meets the others through the shingles that they share.
+    """
+    data, offsets = text_buffer(texts)
+    hashes, weights, first = weighted_shingles(data, offsets, idf)
+    rows = np.repeat(np.arange(len(texts)), np.diff(first))
+    totals = np.bincount(rows, weights, len(texts))
+    order = np.argsort(hashes, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0])) if len(hashes) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(starts, len(hashes)))
+    shingle = np.empty(len(hashes), np.int64)
+    shingle[order] = np.repeat(np.arange(len(starts)), sizes)
+    rows_by, weights_by = rows[order], weights[order]
+    classes, apart, found = np.unique(classes, return_inverse=True)[1], len(np.unique(blocks)) > 1, []
+    for row in range(len(texts)):
+        own = slice(first[row], first[row + 1])
+        lengths = sizes[shingle[own]]
+        ends = np.cumsum(lengths)
+        if not len(ends):
+            continue
+        at = np.arange(ends[-1]) + np.repeat(starts[shingle[own]] - ends + lengths, lengths)
+        shared = np.bincount(rows_by[at], np.minimum(weights_by[at], np.repeat(weights[own], lengths)), len(texts))
+        alike = shared >= similarity * (totals[row] + totals - shared) - 1e-9
+        alike[: row + 1] = False
+        if apart:
+            alike &= blocks != blocks[row]
+        for other in np.flatnonzero(alike & (classes != classes[row])):
+            if classes[other] != classes[row]:
+                found.append((row, int(other)))
+                classes[classes == classes[other]] = classes[row]
+    return found
+
+
+def _joining_links(met: DataFrame, groups: DataFrame, whole: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """Links between texts of a band that are still in different classes, from comparing all of them in blocks.
+
+    A band with more texts than a block holds is cut into blocks, and each pair
+    of blocks is a task of its own.  Only links that join classes are written.
     """
-    placed = members.join(groups, "node", "left").select("band", "key", "node", "size", F.coalesce("component", "node").alias("class"))
-    classes = placed.groupBy("band", "key", "class").count().groupBy("band", "key")
-    mixed = classes.agg(F.max(F.struct("count", "class"))["class"].alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    placed = stored(placed.join(mixed.drop("classes"), ["band", "key"]), "near-duplicates")
-    rest = placed.where("class <> largest").join(asked, ["band", "key", "node"], "left_anti")
-    turn = F.row_number().over(Window.partitionBy("band", "key").orderBy(F.xxhash64("node"), "node"))
-    return placed, stored(rest.withColumn("turn", turn).where(F.col("turn") <= most).drop("turn", "largest"), "near-duplicates")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        column = lambda name: table.column(name).combine_chunks()
+        nodes = column("node").to_numpy(zero_copy_only=False)
+        pairs = alike_pairs(column("text"), idf, column("class").to_numpy(zero_copy_only=False), column("block").to_numpy(zero_copy_only=False), similarity)
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table({"a": pa.array(nodes[a], pa.int64()), "b": pa.array(nodes[b], pa.int64())})
+
+    placed = met.join(groups, "node", "left").select("band", "key", "node", "size", F.coalesce("component", "node").alias("class"))
+    # Two texts of a band were compared already.
+    mixed = placed.groupBy("band", "key").agg(F.count("*").alias("n"), F.sum("size").alias("weight"), F.min("class").alias("low"), F.max("class").alias("high")).where("n > 2 and low < high")
+    blocks = F.ceil(F.col("weight") / BLOCK_WEIGHT).cast("int")
+    members = placed.join(mixed.select("band", "key", blocks.alias("blocks")), ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    texts = members.join(whole.select(F.col("doc_id").alias("node"), "text"), "node")
+    tasks = texts.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    keys = ["band", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")]
+    return tasks.select(*keys, "node", "class", "block", "text").groupBy("band", "key", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -207,8 +258,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     of its own.  Rows with an equal doc_id count as one document, in the class
     of its smallest text.  Other columns are ignored.
     """
-    common, common_weights = common_shingles(docs)
-    signed = stored(_signatures(docs, common, common_weights), "near-duplicates")
+    idf = shingle_weights(docs)
+    signed = stored(_signatures(docs, idf), "near-duplicates")
     worded = signed.where((F.size("bands") > 0) & F.col("doc_id").isNotNull())
     texts = worded.groupBy("copy_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("size").alias("size"))
     # Within a band, each text is first held against three others, which join most of a group: the first, the
@@ -225,28 +276,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     # Texts move once, to their doc_id, where both ends of a pair then find them.
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(used.hint("merge"), "doc_id", "left_semi")
     whole = stored(whole, "near-duplicates")
-    links = stored(_verified(pairs, whole, common, common_weights, similarity), "near-duplicates")
+    links = stored(_verified(pairs, whole, idf, similarity), "near-duplicates")
     copies = worded.join(texts.select("copy_key", "node"), "copy_key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     links = links.union(copies)
     groups = connected_components(links, "near-duplicates")
-    # Then texts outside a band's largest class are held against all of other classes, until no such pair is left.
-    asked = met.select("band", "key", F.explode(F.array("low", "high", "centre")).alias("node")).distinct()
-    members, most = met.select("band", "key", "node", "size"), FIRST_HUBS
-    while True:
-        placed, hubs = _next_hubs(members, groups, asked, most)
-        if not hubs.take(1):
-            break
-        one = hubs.select("band", "key", F.col("node").alias("hub"), F.col("size").alias("hub_size"), F.col("class").alias("hub_class"))
-        # Texts of too different a size can't be similar enough.
-        near = F.least("size", "hub_size") >= F.greatest("size", "hub_size") * (similarity - 1e-9)
-        fresh = placed.join(one, ["band", "key"]).where(near & (F.col("class") != F.col("hub_class")))
-        fresh = fresh.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        fresh = stored(fresh.join(pairs, ["a", "b"], "left_anti"), "near-duplicates")
-        found = stored(_verified(fresh, whole, common, common_weights, similarity), "near-duplicates")
-        if found.take(1):
-            links = links.union(found)
-            groups = connected_components(links, "near-duplicates")
-        pairs, asked, most = pairs.union(fresh), asked.union(hubs.select("band", "key", "node")), 4 * most
+    found = stored(_joining_links(met.select("band", "key", "node", "size"), groups, whole, idf, similarity), "near-duplicates")
+    if found.take(1):
+        groups = connected_components(links.union(found), "near-duplicates")
     out = signed.select("doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     class_id = F.coalesce("component", "doc_id")
     return out.select("doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept"))
