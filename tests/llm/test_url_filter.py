@@ -51,7 +51,7 @@ def _judged(n: int = 1500) -> list[tuple]:
 def test_trees_judge_unseen_hosts(spark):
     labelled = spark.createDataFrame([*_judged(), (None, "block"), ("http://a.net/", None), ("http://a.net/", "other")], "url string, verdict string")
     trees = url_filter.fit_url_trees(labelled)
-    new = spark.createDataFrame([("https://new77.net/casino/5",), ("https://other.net/guide/5",), (None,), (URLS[-2].replace(".com", ".net"),)], "url string")
+    new = spark.createDataFrame([("https://hgfedcba77.net/casino/5",), ("https://hgfedcba.net/guide/5",), (None,), (URLS[-2].replace(".com", ".net"),)], "url string")
     found = url_filter.judge_urls(new, trees).collect()
     assert [r.judgement for r in found[:2]] == ["block", "allow"] and len(found) == 4
     again = url_filter.judge_urls(new, url_filter.fit_url_trees(labelled.repartition(7, "url"))).collect()
