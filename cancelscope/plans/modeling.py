@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import functools
 import hashlib
 import os
 from multiprocessing.pool import ThreadPool
@@ -158,16 +159,13 @@ def train_boosted_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return _train_other(spark, data_dir, "gbt_deep", out_dir)
 
 
-def score_bookings(spark: SparkSession, data_dir: str, score_table: str | None = None) -> DataFrame:
-    """Score every prepared booking with the stored model and append the run to a score table.
+def score_and_append(spark: SparkSession, model: PipelineModel, encoded: DataFrame, table: str) -> DataFrame:
+    """Score encoded bookings, append the run to a score table and return the stored ``booking_id`` and ``cancel_prob``.
 
     Each run is stamped once and stored in its own ``run_id`` folder, so
     reading the run back prunes to that folder however many runs the table
     already holds.
     """
-    model, spec, _ = stored_model(spark, data_dir)
-    encoded = prepare.encode_features(prepared(spark, data_dir, spec.countries), spec)
-    table = score_table or f"{job_dir(spark, 'score_bookings')}/risk_scores"
     scored_at = datetime.datetime.now(datetime.timezone.utc)
     run_id = scored_at.strftime("%Y%m%dT%H%M%S%fZ")
     run = models.score(model, encoded).select(
@@ -182,6 +180,13 @@ def score_bookings(spark: SparkSession, data_dir: str, score_table: str | None =
     return stored.filter(F.col("run_id") == F.lit(run_id)).select("booking_id", "cancel_prob")
 
 
+def score_bookings(spark: SparkSession, data_dir: str, score_table: str | None = None) -> DataFrame:
+    """Score every prepared booking with the stored model and append the run to a score table."""
+    model, spec, _ = stored_model(spark, data_dir)
+    encoded = prepare.encode_features(prepared(spark, data_dir, spec.countries), spec)
+    return score_and_append(spark, model, encoded, score_table or f"{job_dir(spark, 'score_bookings')}/risk_scores")
+
+
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.majority_baseline(ingest.ingest_bookings(read_table(spark, data_dir, "hotel_bookings")))
 
@@ -258,6 +263,58 @@ def weather_window_experiment(spark: SparkSession, data_dir: str, n_days: int =
     return spark.createDataFrame(rows, "weather_window string, n_test long, positives long, average_precision double, delta double")
 
 
+def retraining_backtest(spark: SparkSession, data_dir: str, kind: str = CHOSEN_KIND) -> DataFrame:
+    """Does a model refitted every month predict better than one fitted once?
+
+    Each test month's bookings are scored by a model fitted on all bookings
+    that arrive before that month, and by the one fitted before the first test
+    month.  Countries, category levels and trees come from a fit's own
+    bookings.  One row per test month with bookings.
+    """
+    bookings = stored(enriched(spark, data_dir), "retraining_backtest")
+    month = F.trunc("arrival_date", "month")
+    test = bookings.where(~is_train())
+    months = [r[0] for r in test.select(month.alias("month")).distinct().orderBy("month").collect()]
+
+    def backtest(start: datetime.date) -> DataFrame:
+        """Scores by the model fitted before ``start``: of its month, and of all months for the first."""
+        before = F.col("arrival_date") < F.lit(start)
+        countries = prepare.learned_countries(bookings.where(before))
+        rows = prepare.prepare_model_inputs(bookings, countries).withColumn("split", F.when(before, "train").otherwise("test"))
+        spec = prepare.fit_feature_spec(rows.where(before), countries)
+        model = models.fit(prepare.encode_features(rows.where(before), spec), kind)
+        judged = rows.where(~before if start == months[0] else month == F.lit(start))
+        scored = models.score(model, prepare.encode_features(judged, spec)).select("booking_id", F.col("cancel_prob").alias("score"))
+        return stored(scored.withColumn("fitted_before", F.lit(start)), "retraining_backtest")
+
+    columns = "arrival_year int, arrival_month int, n long, positives long, static_ap double, retrained_ap double, gain double"
+    if not months:
+        return spark.createDataFrame([], columns)
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        scores = functools.reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(backtest), months))
+    labels = test.select("booking_id", month.alias("month"), F.col("is_canceled").alias("label"))
+    precision = metrics.average_precision(scores.join(labels, "booking_id"), ["fitted_before", "month"])
+    of = lambda cond: F.max(F.when(cond, F.col("average_precision")))
+    return (
+        precision.groupBy("month")
+        .agg(
+            F.first("n").alias("n"),
+            F.first("positives").alias("positives"),
+            of(F.col("fitted_before") == F.lit(months[0])).alias("static_ap"),
+            of(F.col("fitted_before") == F.col("month")).alias("retrained_ap"),
+        )
+        .select(
+            F.year("month").alias("arrival_year"),
+            F.month("month").alias("arrival_month"),
+            "n",
+            "positives",
+            "static_ap",
+            "retrained_ap",
+            (F.col("retrained_ap") - F.col("static_ap")).alias("gain"),
+        )
+    )
+
+
 def _contents(table: DataFrame) -> str:
     """A short text that changes with any value of any row, whatever the order and files of the rows."""
     values = [*table.columns, *[F.col(c).isNull() for c in table.columns]]

@@ -126,6 +126,17 @@ def test_weather_windows_share_all_but_their_weather(spark, small_dir):
         assert r["delta"] == r["average_precision"] - rows["arrival_day"]["average_precision"]
 
 
+def test_backtest_starts_equal_and_covers_every_test_month(spark, small_dir):
+    rows = sorted(modeling.retraining_backtest(spark, small_dir).collect())
+    test = modeling.prepared(spark, small_dir).where("split = 'test'")
+    months = test.groupBy("arrival_date_year", "arrival_date_month").agg(F.count("*"), F.sum("is_canceled")).collect()
+    assert [tuple(r)[:4] for r in rows] == sorted(map(tuple, months))
+    assert rows[0]["gain"] == 0.0
+    assert all(r["gain"] == r["retrained_ap"] - r["static_ap"] for r in rows)
+    n = sum(r["n"] for r in rows)
+    assert sum(r["static_ap"] * r["n"] for r in rows) / n >= sum(r["positives"] for r in rows) / n + 0.10
+
+
 @pytest.mark.parametrize("kind", ["boosted_trees", "random_forest"])
 def test_partitioning_does_not_change_a_fit(spark, small_dir, kind):
     prep, spec = modeling.feature_spec(spark, small_dir)
