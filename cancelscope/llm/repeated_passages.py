@@ -1,14 +1,16 @@
 """Passages repeated within or across documents, found by content-defined chunking.
 
 A gear rolling hash over the last 16 bytes decides where texts are cut: where
-it is lowest within 16 bytes on either side.  The same passage is so cut at the
-same places wherever it stands, and an insertion moves no cut beyond its
-surroundings.  Digests of three chunks in a row (about 100 bytes) are compared,
+it is lowest within 16 bytes on either side, at the first place among equals.
+Stretches without such a place, like a line of equal characters, are cut every
+256 bytes.  The same passage is so cut at the same places wherever it stands,
+and an insertion moves no cut beyond its surroundings.  Digests of three chunks in a row (about 100 bytes) are compared,
 long enough not to repeat by chance; runs of repeats make up the passages.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +21,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cancelscope.llm.words import row_blocks, text_buffer
+from cancelscope.sources.storage import stored
 from cancelscope.sources.tables import read_table
 
 WINDOW_BYTES = 16
+MAX_CHUNK_BYTES = 256
 CHUNKS_PER_DIGEST = 3
 MIN_REPEATED_BYTES = 128
+# So many digests, the commonest of about so many documents, are looked up in a broadcast table instead of a shuffle.
+COMMON_DIGESTS = 1000
+COMMON_FROM_DOCUMENTS = 10_000
 
 _GEAR = np.random.default_rng(10).integers(0, 1 << 16, 256, dtype=np.uint16)
 
@@ -43,12 +50,16 @@ def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     # The first bytes of a row have no full window of their own; no cut there, and no influence on others.
     early = offsets[:-1, None] + np.arange(WINDOW_BYTES)
     rolling[early[early < offsets[1:, None]]] = 0xFFFF
-    ahead, behind = rolling.copy(), rolling.copy()
-    for step in (1, 2, 4, 8, 1):  # lowest of the position and the 16 after or before it
+    ahead, behind = rolling.copy(), np.concatenate([[np.uint16(0xFFFF)], rolling[:-1]])
+    for step in (1, 2, 4, 8):  # lowest of the position and the 15 after it, and of the 16 before it
         ahead[:-step] = np.minimum(ahead[:-step], ahead[step:])
         behind[step:] = np.minimum(behind[step:], behind[:-step])
-    cut = (rolling == np.minimum(ahead, behind)) & (rolling < 0xFFFF)
-    return np.unique(np.concatenate([np.flatnonzero(cut) + 1, offsets]))
+    ahead[:-1] = np.minimum(ahead[:-1], ahead[1:])
+    cut = (rolling == ahead) & (rolling < behind)
+    points = np.unique(np.concatenate([np.flatnonzero(cut) + 1, offsets]))
+    more = (np.diff(points) - 1) // MAX_CHUNK_BYTES
+    nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+    return np.sort(np.concatenate([points, np.repeat(points[:-1], more) + nth * MAX_CHUNK_BYTES]))
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
@@ -86,6 +97,14 @@ def text_chunks(docs: DataFrame) -> DataFrame:
     return source.mapInArrow(chunk, "doc_id long, n int, start int, length int, digest binary")
 
 
+def _common_digests(docs: DataFrame) -> DataFrame:
+    """Digests that are common in a sample; they decide where rows are joined, not what is found."""
+    share = COMMON_FROM_DOCUMENTS / max(docs.count(), COMMON_FROM_DOCUMENTS)
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit("common")), F.lit(1_000_000)) < F.lit(math.ceil(share * 1_000_000))
+    counts = text_chunks(docs.where(chosen)).groupBy("digest").count().where("count > 1")
+    return stored(counts.orderBy(F.desc("count"), "digest").limit(COMMON_DIGESTS).select("digest"), "repeated-passages")
+
+
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_REPEATED_BYTES) -> DataFrame:
     """Passages that repeat an earlier one; removing them leaves each passage once.
 
@@ -101,8 +120,13 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_REPEATED_BYTES) -> D
     """
     chunks = text_chunks(docs)
     place = F.struct("doc_id", "n")
+    common = chunks.join(F.broadcast(_common_digests(docs)), "digest").groupBy("digest").agg(F.min(place).alias("common_first"))
+    common = stored(common, "repeated-passages")
     seen = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
-    again = chunks.join(seen, "digest").where(place > F.col("first"))
+    # Rows with a common digest know its first place already.  A key of their own spreads them over all tasks of the join.
+    alone = F.unhex(F.hex(F.xxhash64("doc_id", "n")))
+    spread = chunks.join(F.broadcast(common), "digest", "left").withColumn("digest", F.when(F.col("common_first").isNull(), F.col("digest")).otherwise(alone))
+    again = spread.join(seen, "digest", "left").withColumn("first", F.coalesce("common_first", "first")).where(place > F.col("first"))
     order = Window.partitionBy("doc_id").orderBy("n")
     run = F.col("n") - F.dense_rank().over(order)
     runs = again.select("doc_id", "n", "start", (F.col("start") + F.col("length")).alias("end"), F.col("first.doc_id").alias("first_doc_id"), run.alias("run"))
