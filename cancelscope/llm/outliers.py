@@ -3,7 +3,8 @@
 Text statistics of each document are transformed towards a normal shape.  Per
 language and source, the minimum covariance determinant gives a centre and a
 covariance that outliers cannot shift; documents too far from the centre by
-Mahalanobis distance are rejected.
+Mahalanobis distance are rejected.  The fewer documents a source has, the more
+it is judged by its whole language.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ CORE_CONSISTENCY = 1.41
 STEPS = 3
 # A document is rejected beyond this Mahalanobis distance: the root of the 99.9% quantile of chi-square for five statistics.
 MAX_DISTANCE = 4.53
-MIN_GROUP = 50
+# A source's moments weigh as much as those of its language when its core has this many documents.
+LANGUAGE_WEIGHT = 50
+KEYS = ["_lang", "_source"]
 FEATURES = ("f_length", "f_word", "f_symbols", "f_lines", "f_repeats")
 
 
@@ -105,20 +108,36 @@ def _cholesky(moments: DataFrame) -> DataFrame:
 LEAST_SPREAD = (0.3, 0.05, 0.15, 0.05, 0.15)
 
 
-def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean ``m_i`` and covariance factor of each group, from its core rows."""
-    means = [F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)]
-    spread = [
-        (F.lit(CORE_CONSISTENCY) * F.coalesce(F.covar_pop(FEATURES[i], FEATURES[j]), F.lit(0.0)) + F.lit(LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"v_{i}_{j}")
-        for i in range(len(FEATURES))
-        for j in range(i + 1)
-    ]
-    return _cholesky(rows.groupBy(*keys).agg(*means, *spread)).drop(*[f"v_{i}_{j}" for i in range(len(FEATURES)) for j in range(i + 1)])
+def _moments(rows: DataFrame) -> DataFrame:
+    """Mean ``m_i``, covariance factor ``l_i_j`` and ``log_det`` of each language and source, from its core rows."""
+    places = range(len(FEATURES))
+    pairs = [(i, j) for i in places for j in range(i + 1)]
+    own = rows.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)],
+        *[F.coalesce(F.covar_pop(FEATURES[i], FEATURES[j]), F.lit(0.0)).alias(f"v_{i}_{j}") for i, j in pairs],
+    )
+    own = stored(own, "outliers")
+    mean = lambda value: F.sum(F.col("n") * value) / F.sum("n")
+    language = own.groupBy("_lang").agg(
+        *[mean(F.col(f"m_{i}")).alias(f"lang_m_{i}") for i in places],
+        *[mean(F.col(f"v_{i}_{j}") + F.col(f"m_{i}") * F.col(f"m_{j}")).alias(f"lang_s_{i}_{j}") for i, j in pairs],
+    )
+    share = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+    blend = lambda mine, theirs: share * mine + (1 - share) * theirs
+    spread = lambda i, j: blend(F.col(f"v_{i}_{j}"), F.col(f"lang_s_{i}_{j}") - F.col(f"lang_m_{i}") * F.col(f"lang_m_{j}"))
+    blended = own.join(language, "_lang").select(
+        *KEYS,
+        *[blend(F.col(f"m_{i}"), F.col(f"lang_m_{i}")).alias(f"m_{i}") for i in places],
+        *[(CORE_CONSISTENCY * spread(i, j) + F.lit(LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"v_{i}_{j}") for i, j in pairs],
+    )
+    log_det = sum((F.log(f"l_{i}_{i}") for i in places), F.lit(0.0))
+    return _cholesky(blended).drop(*[f"v_{i}_{j}" for i, j in pairs]).withColumn("log_det", log_det)
 
 
-def _distance(rows: DataFrame, moments: DataFrame, keys: list[str]) -> DataFrame:
+def _distance(rows: DataFrame, moments: DataFrame) -> DataFrame:
     """Adds ``distance``, each row's squared Mahalanobis distance from its group's centre."""
-    joined = rows.join(moments, keys)
+    joined = rows.join(moments, KEYS)
     for i, feature in enumerate(FEATURES):
         rest = F.col(feature) - F.col(f"m_{i}")
         for k in range(i):
@@ -128,31 +147,34 @@ def _distance(rows: DataFrame, moments: DataFrame, keys: list[str]) -> DataFrame
     return joined.select(*rows.columns, total.alias("distance"))
 
 
+def _concentrated(rows: DataFrame, moments: DataFrame, steps: int) -> DataFrame:
+    """Moments after concentration steps: the three quarters of a group nearest to its centre give the next ones."""
+    moments = stored(moments, "outliers")
+    for _ in range(steps):
+        far = _distance(rows, moments)
+        edge = stored(far.groupBy(*KEYS).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("edge")), "outliers")
+        moments = stored(_moments(far.join(edge, KEYS).where("distance <= edge")), "outliers")
+    return moments
+
+
 def robust_distances(stats: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Adds ``distance``, the Mahalanobis distance from the robust centre of a row's group.
+    """Adds ``distance``, the Mahalanobis distance from the robust centre of a row's language and source.
 
-    Concentration steps: from coordinate-wise medians on, the three quarters of
-    a group nearest to its centre give the next centre and covariance, whose
-    determinant never grows.  Groups below ``MIN_GROUP`` rows are judged
-    together with all other small groups of their language.
+    The search for the core with the least determinant starts twice: from
+    medians and quartiles of each statistic, and from the moments of all rows.
+    Each group takes the better end.
     """
-    keys = ["_lang", "_source"]
-    named = stats.withColumn("_lang", F.coalesce("lang", F.lit("\0"))).withColumn("_source", F.coalesce("source", F.lit("\0")))
-    sizes = stored(named.groupBy(*keys).count(), "outliers")
-    rows = _transformed(named.join(sizes, keys)).withColumn("_source", F.when(F.col("count") < MIN_GROUP, F.lit("\0\0")).otherwise(F.col("_source"))).drop("count")
-    median = lambda f: F.percentile_approx(f, 0.5, 1000)
-    first = rows.groupBy(*keys).agg(
-        *[median(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)],
-        *[(F.lit(LEAST_SPREAD[i]) + (F.percentile_approx(f, 0.75, 1000) - F.percentile_approx(f, 0.25, 1000)) / 1.35).alias(f"l_{i}_{i}") for i, f in enumerate(FEATURES)],
+    rows = _transformed(stats.withColumn("_lang", F.coalesce("lang", F.lit("\0"))).withColumn("_source", F.coalesce("source", F.lit("\0"))))
+    quantile = lambda f, q: F.percentile_approx(f, q, 1000)
+    medians = rows.groupBy(*KEYS).agg(
+        *[quantile(f, 0.5).alias(f"m_{i}") for i, f in enumerate(FEATURES)],
+        *[(F.lit(LEAST_SPREAD[i]) + (quantile(f, 0.75) - quantile(f, 0.25)) / 1.35).alias(f"l_{i}_{i}") for i, f in enumerate(FEATURES)],
         *[F.lit(0.0).alias(f"l_{i}_{j}") for i in range(len(FEATURES)) for j in range(i)],
     )
-    moments = stored(first, "outliers")
-    for _ in range(steps):
-        far = _distance(rows, moments, keys)
-        edge = stored(far.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("edge")), "outliers")
-        core = far.join(edge, keys).where("distance <= edge")
-        moments = stored(_moments(core, keys), "outliers")
-    return _distance(rows, moments, keys).withColumn("distance", F.sqrt("distance")).drop(*keys, *FEATURES)
+    ends = _concentrated(rows, medians, steps).unionByName(_concentrated(rows, _moments(rows), steps))
+    values = [c for c in ends.columns if c not in KEYS]
+    best = ends.groupBy(*KEYS).agg(F.min(F.struct("log_det", *[c for c in values if c != "log_det"])).alias("best")).select(*KEYS, "best.*")
+    return _distance(rows, stored(best, "outliers")).withColumn("distance", F.sqrt("distance")).drop(*KEYS, *FEATURES)
 
 
 def quality_rules(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
