@@ -1,9 +1,9 @@
 """Passages repeated within or across documents, found by content-defined chunking.
 
 A gear rolling hash over the last 16 bytes decides where texts are cut: where
-it is lowest within 16 bytes on either side, at the first place among equals.
-Stretches without such a place, like a line of equal characters, are cut every
-256 bytes.  The same passage is so cut at the same places wherever it stands,
+it is lowest within 16 bytes on either side.  Where equally low places follow
+each other, as in a line of equal characters, only some are cut, at least 16
+bytes apart.  The same passage is so cut at the same places wherever it stands,
 and an insertion moves no cut beyond its surroundings.  Digests of three chunks in a row (about 100 bytes) are compared,
 long enough not to repeat by chance; runs of repeats make up the passages.
 """
@@ -25,7 +25,6 @@ from cancelscope.sources.storage import stored
 from cancelscope.sources.tables import read_table
 
 WINDOW_BYTES = 16
-MAX_CHUNK_BYTES = 256
 CHUNKS_PER_DIGEST = 3
 MIN_REPEATED_BYTES = 128
 # So many digests, the commonest of about so many documents, are looked up in a broadcast table instead of a shuffle.
@@ -50,16 +49,17 @@ def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     # The first bytes of a row have no full window of their own; no cut there, and no influence on others.
     early = offsets[:-1, None] + np.arange(WINDOW_BYTES)
     rolling[early[early < offsets[1:, None]]] = 0xFFFF
-    ahead, behind = rolling.copy(), np.concatenate([[np.uint16(0xFFFF)], rolling[:-1]])
-    for step in (1, 2, 4, 8):  # lowest of the position and the 15 after it, and of the 16 before it
+    ahead, behind = rolling.copy(), rolling.copy()
+    for step in (1, 2, 4, 8, 1):  # lowest of the position and the 16 after or before it
         ahead[:-step] = np.minimum(ahead[:-step], ahead[step:])
         behind[step:] = np.minimum(behind[step:], behind[:-step])
-    ahead[:-1] = np.minimum(ahead[:-1], ahead[1:])
-    cut = (rolling == ahead) & (rolling < behind)
-    points = np.unique(np.concatenate([np.flatnonzero(cut) + 1, offsets]))
-    more = (np.diff(points) - 1) // MAX_CHUNK_BYTES
-    nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
-    return np.sort(np.concatenate([points, np.repeat(points[:-1], more) + nth * MAX_CHUNK_BYTES]))
+    cut = np.flatnonzero((rolling == np.minimum(ahead, behind)) & (rolling < 0xFFFF)) + 1
+    # Text that repeats every few bytes has a lowest place per period.  Every k-th of them is cut, so that chunks stay alike.
+    gap = np.diff(cut, prepend=-WINDOW_BYTES)
+    nth = np.arange(len(cut))
+    nth -= np.maximum.accumulate(np.where(gap >= WINDOW_BYTES, nth, 0))
+    cut = cut[nth % -(-WINDOW_BYTES // gap) == 0]
+    return np.unique(np.concatenate([cut, offsets]))
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import string
 import numpy as np
 
 from cancelscope.llm import repeated_passages
-from cancelscope.llm.repeated_passages import MAX_CHUNK_BYTES, cut_points
+from cancelscope.llm.repeated_passages import WINDOW_BYTES, cut_points
 
 
 def _prose(draw: random.Random, words: int) -> str:
@@ -16,9 +16,14 @@ def _prose(draw: random.Random, words: int) -> str:
 
 
 def test_runs_of_equal_characters_are_cut_rarely():
-    for text in (b"=" * 5000, b"ab " * 2000):
-        points = cut_points(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
-        assert len(points) <= len(text) / MAX_CHUNK_BYTES + 4 and np.diff(points).max() <= MAX_CHUNK_BYTES
+    for text in (b"=" * 5000, b"ab " * 2000, b"a period " * 600):
+        gaps = np.diff(cut_points(np.frombuffer(text, np.uint8), np.array([0, len(text)])))
+        assert gaps[1:-1].min() >= WINDOW_BYTES and len(set(gaps[1:-1].tolist())) == 1
+
+
+def test_a_short_phrase_said_over_and_over_is_a_repeat(spark):
+    docs = spark.createDataFrame([(1, "buy now " * 25), (2, "-" * 200), (3, "once only")], "doc_id long, text string")
+    assert {r.doc_id for r in repeated_passages.repeated_passages(docs).collect()} == {1, 2}
 
 
 def test_cuts_follow_an_insertion():
