@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cancelscope.llm import mixing, near_duplicates, personal_data, pieces, toxicity
 from cancelscope.llm.labels import fitting_sample
+from cancelscope.llm.stage_report import stage_report
 from cancelscope.sources.storage import stored
 from cancelscope.sources.tables import read_table
 
@@ -58,9 +59,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the stored documents, each written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+def stage_results(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    """The stored documents, then what each stage makes of them, written to the shared folder and read again."""
+    tables = [read_table(spark, sf_dir, "documents")]
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
-    return docs
+        tables.append(stored(stage(spark, tables[-1], sf_dir), f"corpus-{name}"))
+    return tables
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the stored documents."""
+    return stage_results(spark, sf_dir)[-1]
+
+
+def report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each stage of one run keeps, drops and repeats, by language and source.
+
+    The words of the encoded documents are those that their pieces spell.
+    """
+    *texts, encoded = stage_results(spark, sf_dir)
+    spelled = pieces.decode_pieces(encoded, pieces.default_model(), text="text")
+    return stage_report([*texts, spelled], [name for name, _ in STAGES])
