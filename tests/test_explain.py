@@ -262,3 +262,23 @@ def test_paths_with_more_than_eight_features():
     assert raw == pytest.approx([1.0, 0.0])
     assert phi[0] == pytest.approx(np.full(10, (1 - 1 / 2**10) / 10))
     assert phi.sum(axis=1) + ensemble.base_value == pytest.approx(raw)
+
+
+def test_neighbouring_leaves_are_looked_up_together():
+    """A full tree of depth 5 takes one lookup per feature for each eight leaves, not one for each leaf."""
+    rng = np.random.default_rng(3)
+    splits = iter(range(31))
+
+    def full(depth: int):
+        if depth == 0:
+            return ("leaf", float(rng.normal()), 1.0)
+        feature, left, right = next(splits), full(depth - 1), full(depth - 1)
+        return ("split", feature, 0.0, left, right, left[-1] + right[-1])
+
+    tree = full(5)
+    ensemble = _ensemble([tree], 31)
+    assert len(ensemble.groups) == 4
+    x = rng.normal(size=(5, 31))
+    phi, raw = explain.attributions(ensemble, x)
+    np.testing.assert_allclose(raw, [_expected(tree, row, set(range(31))) for row in x])
+    np.testing.assert_allclose(phi.sum(axis=1) + ensemble.base_value, raw)
