@@ -282,3 +282,8 @@ def test_neighbouring_leaves_are_looked_up_together():
     phi, raw = explain.attributions(ensemble, x)
     np.testing.assert_allclose(raw, [_expected(tree, row, set(range(31))) for row in x])
     np.testing.assert_allclose(phi.sum(axis=1) + ensemble.base_value, raw)
+
+
+def test_waterfall_sorts_each_booking_once(made_up):
+    plan = explain.attribution_waterfall(made_up, NAMES, max_steps=3)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_sort(") == 1
