@@ -7,7 +7,9 @@ instead of re-running the plan.
 
 from __future__ import annotations
 
+import contextlib
 import json
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +22,38 @@ _TS_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _TEXT_OPTIONS = {"timestampFormat": _TS_FORMAT, "timestampNTZFormat": _TS_NTZ_FORMAT, "timeZone": "UTC"}
 
 
+# A task that writes to no more folders than this keeps a file open in each.
+OPEN_FILES = 16
+
+
+@contextlib.contextmanager
+def _files_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write a partitioned table without sorting their rows by folder first.
+
+    The sort holds all of a task's rows in memory, and well-compressed files
+    give a task many.  A limit that the session has set itself is kept.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    if int(spark.conf.get(name, "0")) > 0:
+        yield
+        return
+    spark.conf.set(name, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def write_parquet(
     df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"
 ) -> DataFrame:
     """Write ``df`` as Parquet and return the stored table."""
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        with _files_kept_open(df.sparkSession):
+            writer.partitionBy(*partition_by).parquet(path)
+    else:
+        writer.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)
 
