@@ -59,3 +59,18 @@ def test_tasks_of_a_pass_do_not_grow_with_the_rows(spark, rows, monkeypatch):
         context.setLocalProperty("spark.jobGroup.id", None)
     last = tracker.getJobInfo(max(tracker.getJobIdsForGroup("boosting")))
     assert tracker.getStageInfo(max(last.stageIds)).numTasks <= context.defaultParallelism
+
+
+def test_one_of_two_sibling_nodes_is_summed():
+    bins = boosting.Bins([[0.5, 1.5], [0.5]])
+    rng = np.random.default_rng(3)
+    codes = bins.codes(np.column_stack([rng.integers(0, 3, 400), rng.integers(0, 2, 400)]).astype(float))
+    blocks = [(codes, None, None, rng.integers(-900, 900, 400).astype(np.int32))]
+    tree = boosting.Tree([0, -1, -1], [0, 0, 0], [0.0] * 3, [400, 0, 0], 1.0)
+    levels = boosting._levels(tree, bins, 1)
+    [root], [both] = boosting._sums(blocks, [], bins, [0]), boosting._sums(blocks, levels, bins, [0, 1])
+    tree.count[1:] = both[1, :, 1].sum(axis=1).astype(int).tolist()
+    smaller = boosting._smaller_children(tree, 1)
+    assert tree.count[1] < tree.count[2] and smaller == [0]
+    [found] = boosting._sums(blocks, levels, bins, smaller)
+    assert np.array_equal(boosting._all_sums(found, smaller, root), both)
