@@ -9,6 +9,7 @@ bookings reuses it instead of re-reading the training data.
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import json
 
 from pyspark.sql import Column, DataFrame
@@ -158,12 +159,19 @@ def fit_feature_spec(prepared_train: DataFrame, countries: list[str]) -> Feature
 
 
 def feature_vector(spec: FeatureSpec) -> Column:
-    """The ordered feature array: numerics (null as 0.0), then 0/1 indicators per training level."""
-    parts = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC_FEATURES]
+    """The ordered feature array: numerics (null as 0.0), then 0/1 indicators per training level.
+
+    A category's indicators are looked up as one array.  An expression per
+    indicator makes the generated code too long for the JVM to compile.
+    """
+    parts = [F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC_FEATURES])]
     for c in CATEGORICAL_FEATURES:
-        for level in spec.levels.get(c, []):
-            parts.append(F.coalesce((F.col(c) == F.lit(level)).cast("double"), F.lit(0.0)))
-    return F.array(*parts)
+        levels = spec.levels.get(c, [])
+        if levels:
+            indicators = [[float(i == j) for j in range(len(levels))] for i in range(len(levels))]
+            by_level = F.create_map(*itertools.chain.from_iterable((F.lit(v), F.lit(row)) for v, row in zip(levels, indicators)))
+            parts.append(F.coalesce(F.try_element_at(by_level, F.col(c)), F.lit([0.0] * len(levels))))
+    return F.concat(*parts)
 
 
 def encode_features(prepared: DataFrame, spec: FeatureSpec) -> DataFrame:
