@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cancelscope.plans import modeling, scoring
+from cancelscope.plans import enrichment, modeling, scoring
 from cancelscope.sources import sinks
 
 
@@ -28,6 +28,11 @@ def test_model_inputs(spark, small_dir):
     assert plans and not any("Sort" in p for p in plans)
 
 
+def test_bookings_with_weather(spark, small_dir):
+    plans = _write_plans(spark, lambda: enrichment.enrich_bookings_weather(spark, small_dir))
+    assert plans and not any("Sort" in p for p in plans)
+
+
 def test_settings_are_as_before(spark, tmp_path):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     rows = spark.range(100).selectExpr("id", "id % 3 as part")
