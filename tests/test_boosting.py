@@ -74,3 +74,23 @@ def test_one_of_two_sibling_nodes_is_summed():
     assert tree.count[1] < tree.count[2] and smaller == [0]
     [found] = boosting._sums(blocks, levels, bins, smaller)
     assert np.array_equal(boosting._all_sums(found, smaller, root), both)
+
+
+def test_models_fitted_together_are_those_fitted_alone(rows):
+    frames = [rows, rows.where("booking_id % 3 > 0"), rows.selectExpr("booking_id", "split", "label", "slice(features, 2, 2) features")]
+    together = boosting.fit_all(frames, rounds=12, depth=3, step=0.3)
+    assert [m.to_dict() for m in together] == [boosting.fit(f, rounds=12, depth=3, step=0.3).to_dict() for f in frames]
+
+
+def test_models_fitted_together_share_their_passes(spark, rows):
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs(group, frames):
+        spark.sparkContext.setJobGroup(group, "passes over all rows")
+        try:
+            boosting.fit_all(frames, rounds=12, depth=3, step=0.3)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(tracker.getJobIdsForGroup(group))
+
+    assert jobs("three models", [rows] * 3) < 2 * jobs("one model", [rows])
