@@ -287,3 +287,14 @@ def test_neighbouring_leaves_are_looked_up_together():
 def test_waterfall_sorts_each_booking_once(made_up):
     plan = explain.attribution_waterfall(made_up, NAMES, max_steps=3)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array_sort(") == 1
+
+
+def _plan(frame) -> str:
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_drivers_are_ranked_in_blocks_of_rows(made_up):
+    assert "array_sort(" not in _plan(explain.top_drivers(made_up, NAMES, k=3))
+    ranked = {r.booking_id: r for r in explain.with_drivers(made_up, NAMES, k=2).collect()}
+    for r in explain.top_drivers(made_up, NAMES, k=2).collect():
+        assert tuple(ranked[r.booking_id].top_drivers[r["rank"] - 1]) == (r.feature, r.shap_value, r.direction)
