@@ -298,3 +298,11 @@ def test_drivers_are_ranked_in_blocks_of_rows(made_up):
     ranked = {r.booking_id: r for r in explain.with_drivers(made_up, NAMES, k=2).collect()}
     for r in explain.top_drivers(made_up, NAMES, k=2).collect():
         assert tuple(ranked[r.booking_id].top_drivers[r["rank"] - 1]) == (r.feature, r.shap_value, r.direction)
+
+
+def test_lookup_ranks_only_listed_bookings(spark, small_dir, tmp_path):
+    out = str(tmp_path / "attr")
+    modeling.explain_bookings(spark, small_dir, out_dir=out)
+    plan = _plan(modeling.explanation_lookup(spark, small_dir, list_size=20, attributions_path=out))
+    assert "array_sort(" not in plan
+    assert "LeftSemi" in plan[plan.index("MapInArrow") :]
